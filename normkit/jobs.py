@@ -177,3 +177,313 @@ def query_sales_model(
 ) -> DataFrame:
     """A user's SQL with bound parameters over the six tables (default: lines and units per region)."""
     return sr.query_model(spark, _model(spark, data_dir), sql, args if args is not None else {"min_quantity": 1})
+
+
+# --- students -----------------------------------------------------------------------------
+
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "student_records")
+
+
+def degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import students as st
+
+    return st.degrees(_records(spark, data_dir))
+
+
+def exams(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import students as st
+
+    return st.exams(_records(spark, data_dir))
+
+
+def exams_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import students as st
+
+    return st.exams_by_year(_records(spark, data_dir))
+
+
+def students(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import students as st
+
+    return st.students(_records(spark, data_dir))
+
+
+def student_exam_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import students as st
+
+    return st.student_exam_scores(_records(spark, data_dir))
+
+
+def student_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import students as st
+
+    return st.student_bad_rows(_records(spark, data_dir))
+
+
+def degree_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import students as st
+
+    return st.degree_counts(_records(spark, data_dir))
+
+
+def exam_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import students as st
+
+    return st.exam_averages(_records(spark, data_dir))
+
+
+def degree_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import students as st
+
+    return st.degree_averages(_records(spark, data_dir))
+
+
+def top_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import students as st
+
+    return st.top_students(_records(spark, data_dir))
+
+
+def load_students(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write degrees, exams, students and student_exam_scores (and the quarantined rows)."""
+    from normkit.operators.publish import row_counts, write_tables
+    from normkit.plans import students as st
+
+    out_dir = out_dir or scratch_path(spark, "students")
+    records = _records(spark, data_dir)
+    paths = write_tables(st.student_tables(records), out_dir)
+    write_tables({"student_bad_rows": st.student_bad_rows(records)}, f"{out_dir.rstrip('/')}/_quarantine")
+    return row_counts(spark, paths)
+
+
+# --- gradebook ----------------------------------------------------------------------------
+
+def _params(spark: SparkSession, data_dir: str):
+    from normkit.plans.gradebook import ScoreParams
+
+    return ScoreParams.from_table(read_table(spark, data_dir, "score_params"))
+
+
+def derive_usernames(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import gradebook as gb
+
+    return gb.derive_usernames(read_table(spark, data_dir, "roster"))
+
+
+def clip_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import gradebook as gb
+
+    return gb.clip_scores(read_table(spark, data_dir, "raw_scores"), _params(spark, data_dir))
+
+
+def profile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import gradebook as gb
+
+    p = _params(spark, data_dir)
+    return gb.profile_scores(gb.clip_scores(read_table(spark, data_dir, "raw_scores"), p), p)
+
+
+def scale_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import gradebook as gb
+
+    p = _params(spark, data_dir)
+    clipped = gb.clip_scores(read_table(spark, data_dir, "raw_scores"), p)
+    return gb.scale_scores(clipped, gb.derive_usernames(read_table(spark, data_dir, "roster")), p)
+
+
+def grade_from_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import gradebook as gb
+
+    return gb.grade_from_points(
+        read_table(spark, data_dir, "raw_scores"), read_table(spark, data_dir, "roster"), _params(spark, data_dir)
+    )
+
+
+def _book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gradebook export with every score column read as text."""
+    from normkit.plans.gradebook import SCORE_COLUMNS
+
+    book = read_table(spark, data_dir, "gradebook_rows")
+    return book.select(*[book[c].cast("string").alias(c) if c in SCORE_COLUMNS else book[c] for c in book.columns])
+
+
+def flagged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import gradebook as gb
+
+    return gb.flagged_rows(_book(spark, data_dir))
+
+
+def impute_row_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import gradebook as gb
+
+    return gb.impute_row_mean(_book(spark, data_dir))
+
+
+def weighted_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import gradebook as gb
+
+    return gb.weighted_grade(_book(spark, data_dir))
+
+
+def letter_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import gradebook as gb
+
+    return gb.letter_grade(_book(spark, data_dir))
+
+
+def grade_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the finished gradebook, write it (replacing an earlier copy) and return what was written."""
+    from normkit.plans import gradebook as gb
+
+    out_dir = out_dir or scratch_path(spark, "grade-report")
+    report = gb.grade_report(_book(spark, data_dir))
+    report.write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+# --- variants -----------------------------------------------------------------------------
+
+def _vcf(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "vcf_lines")
+
+
+def _codes(spark: SparkSession, data_dir: str):
+    from normkit.sources.vcf import predictor_codes
+
+    return predictor_codes(read_table(spark, data_dir, "predictor_weights"))
+
+
+def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.sources.vcf import parse_variants as parse
+
+    return parse(_vcf(spark, data_dir))
+
+
+def _catalogue(parsed: DataFrame) -> dict[str, str]:
+    from normkit.plans import variants as vc
+
+    return vc.read_catalogue(vc.infer_info_types(parsed))
+
+
+def parse_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _parsed(spark, data_dir)
+
+
+def vcf_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.sources.vcf import vcf_bad_lines as bad
+
+    return bad(_vcf(spark, data_dir), _codes(spark, data_dir))
+
+
+def parse_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import variants as vc
+
+    return vc.parse_samples(_parsed(spark, data_dir))
+
+
+def info_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import variants as vc
+
+    return vc.info_strings(_parsed(spark, data_dir))
+
+
+def info_value_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import variants as vc
+
+    return vc.info_value_catalog(_parsed(spark, data_dir))
+
+
+def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import variants as vc
+
+    return vc.infer_column_types(_parsed(spark, data_dir))
+
+
+def infer_info_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import variants as vc
+
+    return vc.infer_info_types(_parsed(spark, data_dir))
+
+
+def approx_info_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import variants as vc
+
+    return vc.approx_info_distinct(_parsed(spark, data_dir))
+
+
+def type_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import variants as vc
+
+    parsed = _parsed(spark, data_dir)
+    return vc.type_variants(parsed, _catalogue(parsed))
+
+
+def variant_json_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the typed records as JSON Lines to a fresh folder and read them back with the typed schema."""
+    from normkit.sources.jsonl import read_jsonl, write_jsonl
+    from normkit.plans import variants as vc
+
+    out_dir = out_dir or scratch_path(spark, "typed-variants")
+    write_jsonl(type_variants(spark, data_dir), out_dir)
+    return read_jsonl(spark, out_dir, vc.TYPED_SCHEMA)
+
+
+def find_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import variants as vc
+
+    parsed = _parsed(spark, data_dir)
+    return vc.find_variants(parsed, read_table(spark, data_dir, "variant_probes"), _catalogue(parsed))
+
+
+def find_variant_site(spark: SparkSession, data_dir: str, chrom: str, pos: int, ref: str, alt: str) -> DataFrame:
+    from normkit.plans import variants as vc
+
+    parsed = _parsed(spark, data_dir)
+    return vc.find_variant_site(parsed, _catalogue(parsed), chrom, pos, ref, alt)
+
+
+def predictor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import variants as vc
+
+    return vc.predictor_scores(_parsed(spark, data_dir), _codes(spark, data_dir))
+
+
+def predictor_scores_gzip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score the call files in one pass (no type catalogue), save as JSON Lines, return what was saved."""
+    from normkit.sources.jsonl import read_jsonl, write_jsonl
+    from normkit.plans import variants as vc
+
+    out_dir = out_dir or scratch_path(spark, "predictor-scores")
+    write_jsonl(vc.predictor_scores_untyped(_parsed(spark, data_dir), _codes(spark, data_dir)), out_dir)
+    return read_jsonl(spark, out_dir, vc.UNTYPED_SCORE_SCHEMA)
+
+
+def positive_predictor_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The one-pass scores above zero, saved as JSON Lines."""
+    from normkit.sources.jsonl import read_jsonl, write_jsonl
+    from normkit.plans import variants as vc
+
+    out_dir = out_dir or scratch_path(spark, "positive-scores")
+    scores = vc.predictor_scores_untyped(_parsed(spark, data_dir), _codes(spark, data_dir))
+    write_jsonl(vc.positive_scores(scores), out_dir)
+    return read_jsonl(spark, out_dir, vc.UNTYPED_SCORE_SCHEMA)
+
+
+def ingest_vcf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse, infer INFO types, cast and write typed records (JSON Lines), the type catalogue and
+    the quarantined records; returns per-file sample, record and bad-record counts."""
+    from normkit.plans import variants as vc
+    from normkit.sources.jsonl import write_jsonl
+    from normkit.sources import vcf
+
+    out_dir = (out_dir or scratch_path(spark, "ingest-vcf")).rstrip("/")
+    lines = _vcf(spark, data_dir)
+    codes = _codes(spark, data_dir)
+    parsed = vcf.parse_variants(lines)
+    info_types = vc.infer_info_types(parsed)
+    info_types.write.mode("overwrite").parquet(f"{out_dir}/info_types")
+    catalogue = vc.read_catalogue(spark.read.parquet(f"{out_dir}/info_types"))
+    write_jsonl(vc.type_variants(parsed, catalogue), f"{out_dir}/records")
+    vcf.vcf_bad_lines(lines, codes).write.mode("overwrite").parquet(f"{out_dir}/_quarantine")
+    return vcf.file_summary(lines)
