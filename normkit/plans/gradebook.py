@@ -73,10 +73,11 @@ def derive_usernames(roster: DataFrame, name_col: str = "full_name", key: str =
 
     The name is stripped and split on single spaces: the first piece is the first name, the rest
     the last name. The username is the first two letters of the first name in lower case and a
-    number from 1000 to 9998 derived from a hash of the row key (stable, not unique).
+    number from 1000 to 9998 taken from the row key (``1000 + row_key mod 8999``: stable across runs
+    and partitionings, not unique).
     """
     first, rest = first_space_split(F.col(name_col))
-    number = (F.lit(1000) + F.pmod(F.xxhash64(F.col(key)), F.lit(8999))).cast("string")
+    number = (F.lit(1000) + F.pmod(F.col(key), F.lit(8999))).cast("string")
     present = F.col(name_col).isNotNull()
     return roster.select(
         key,
