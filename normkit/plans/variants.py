@@ -203,7 +203,8 @@ PREDICTOR_COLUMNS = ["file_id", "line_no", "CHROM", "POS", "REF", "ALT", *PREDIC
 
 def _predictor_items(info: Column, predictors: Sequence[str], merge_identical: bool) -> Column:
     items = distinct_raw_items(info) if merge_identical else info_items(info)
-    return F.filter(items, lambda it: it["key"].isin(list(predictors)))
+    names = sorted(set(predictors))
+    return F.filter(items, lambda it: it["key"].isin(names))
 
 
 def _score(df: DataFrame, weights: Mapping[str, Mapping[str, float]], predictors: Sequence[str]) -> DataFrame:
@@ -240,7 +241,7 @@ def predictor_scores(
     keep = parsed.filter(~unknown_code_expr(F.col("INFO"), weights))
     df = keep.select(
         "file_id", "line_no", "CHROM", F.col("POS").try_cast("bigint").alias("POS"), "REF", "ALT",
-        last_wins_map(_predictor_items(F.col("INFO"), predictors, merge_identical=False)).alias("_pred"),
+        last_wins_map(_predictor_items(F.col("INFO"), list(weights), merge_identical=False)).alias("_pred"),
     )
     return _score(df, weights, predictors)
 
@@ -257,7 +258,7 @@ def predictor_scores_untyped(
     keep = parsed.filter(~unknown_code_expr(F.col("INFO"), weights))
     df = keep.select(
         "file_id", "line_no", "CHROM", "POS", "REF", "ALT",
-        last_wins_map(_predictor_items(F.col("INFO"), predictors, merge_identical=True)).alias("_pred"),
+        last_wins_map(_predictor_items(F.col("INFO"), list(weights), merge_identical=True)).alias("_pred"),
     )
     return _score(df, weights, predictors)
 
