@@ -49,28 +49,36 @@ def split_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheet.split_customer_names(_lines(spark, data_dir))
 
 
-def dim_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sm.dim_region(_lines(spark, data_dir))
+def _publish(spark: SparkSession, df: DataFrame, table: str, out_dir: str | None) -> DataFrame:
+    """Write one table to ``<out_dir>/<table>`` (replacing an earlier copy) and read it back."""
+    from normkit.operators.publish import write_tables
 
+    out_dir = out_dir or scratch_path(spark, "sales-tables")
+    return spark.read.parquet(write_tables({table: df}, out_dir)[table])
 
-def dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sm.dim_country(_lines(spark, data_dir))
 
+def dim_region(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _publish(spark, sm.dim_region(_lines(spark, data_dir)), "Region", out_dir)
 
-def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sm.dim_customer(_lines(spark, data_dir))
 
+def dim_country(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _publish(spark, sm.dim_country(_lines(spark, data_dir)), "Country", out_dir)
 
-def dim_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sm.dim_category(_lines(spark, data_dir))
 
+def dim_customer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _publish(spark, sm.dim_customer(_lines(spark, data_dir)), "Customer", out_dir)
 
-def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sm.dim_product(_lines(spark, data_dir))
 
+def dim_category(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _publish(spark, sm.dim_category(_lines(spark, data_dir)), "ProductCategory", out_dir)
 
-def fact_order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _model(spark, data_dir).OrderDetail
+
+def dim_product(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _publish(spark, sm.dim_product(_lines(spark, data_dir)), "Product", out_dir)
+
+
+def fact_order_detail(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _publish(spark, _model(spark, data_dir).OrderDetail, "OrderDetail", out_dir)
 
 
 def build_sales_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
