@@ -1,55 +1,85 @@
-"""Parsing of VCF ``INFO`` text (``key=value;key=;FLAG;key=.``) with array and map functions."""
+"""Parsing of VCF ``INFO`` text (``key=value;key=;FLAG;key=.``) with native string and array
+functions.
+
+An item is the text between two ``;``. A valued item has an ``=``: its key is the text before the
+first ``=`` and its value the rest, which may hold more ``=``. Bare flags have no ``=`` and are
+not valued; a value of exactly ``.`` is dropped; an empty value is kept. One regular expression
+finds every valued item in order, so keys and values come out of a single native scan per
+record instead of a split followed by per-item lambdas.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from normkit.functions.text import split_items
+# A valued item: start of text or ';', the key (no ';' or '='), '=', then a value that is not
+# exactly '.', up to the next ';'.
+_NOT_DOT = r"(?!\.(?:;|$))"
+ITEM_PATTERN = r"(?:^|;)([^;=]*)=" + _NOT_DOT + r"([^;]*)"
+
+
+def _keys_pattern(keys: Sequence[str]) -> str:
+    names = "|".join(re.escape(k) for k in sorted(set(keys)))
+    return rf"(?:^|;)((?:{names})={_NOT_DOT}[^;]*)"
+
+
+def info_keys(info: Column) -> Column:
+    """Keys of all valued items, in order (repeats kept)."""
+    return F.regexp_extract_all(info, F.lit(ITEM_PATTERN), 1)
+
+
+def info_values(info: Column) -> Column:
+    """Values of all valued items, in the order of :func:`info_keys`."""
+    return F.regexp_extract_all(info, F.lit(ITEM_PATTERN), 2)
 
 
 def info_items(info: Column) -> Column:
-    """All valued items in order as ``array<struct<key, value>>``.
+    """All valued items in order as ``array<struct<key, value>>``."""
+    return F.arrays_zip(info_keys(info).alias("key"), info_values(info).alias("value"))
 
-    Items are split on ``;`` and then at their first ``=``; bare flags (no ``=``) and items whose
-    value is exactly ``.`` are dropped, empty values are kept.
+
+def item_texts(info: Column, keys: Sequence[str]) -> Column:
+    """The ``key=value`` texts of the valued items whose key is one of ``keys``, in order."""
+    return F.regexp_extract_all(info, F.lit(_keys_pattern(keys)), 1)
+
+
+def split_item_texts(texts: Column) -> tuple[Column, Column]:
+    """Keys and values of ``key=value`` texts (split at the first ``=``)."""
+    keys = F.transform(texts, lambda x: F.substring_index(x, "=", 1))
+    values = F.transform(texts, lambda x: x.substr(F.instr(x, "=") + 1, F.length(x)))
+    return keys, values
+
+
+def last_wins_map(keys: Column, values: Column, reversed_keys: Column | None = None, reversed_values: Column | None = None) -> Column:
+    """``map<key, value>`` keeping the last value of each key.
+
+    When the keys are already unique (the common case) the map is built directly. Otherwise the
+    arrays are reversed, the first occurrence of each key is kept (``array_distinct``), and its
+    value is looked up by position. The lookup runs in a lambda, and Spark evaluates expressions
+    from outside a lambda again on every call, so for long arrays pass the reversed arrays as
+    column references (see :func:`with_last_wins`).
     """
-    valued = F.filter(split_items(info, ";"), lambda x: F.instr(x, "=") > 0)
-    pairs = F.transform(
-        valued,
-        lambda x: F.struct(
-            F.substring_index(x, "=", 1).alias("key"),
-            x.substr(F.instr(x, "=") + 1, F.length(x)).alias("value"),
-        ),
-    )
-    return F.filter(pairs, lambda p: p["value"] != ".")
-
-
-def distinct_raw_items(info: Column) -> Column:
-    """Valued items after merging identical ``key=value`` texts, keeping the first of each."""
-    raw = F.filter(split_items(info, ";"), lambda x: F.instr(x, "=") > 0)
-    kept = F.array_distinct(F.filter(raw, lambda x: x.substr(F.instr(x, "=") + 1, F.length(x)) != "."))
-    return F.transform(
-        kept,
-        lambda x: F.struct(
-            F.substring_index(x, "=", 1).alias("key"),
-            x.substr(F.instr(x, "=") + 1, F.length(x)).alias("value"),
-        ),
+    rk = reversed_keys if reversed_keys is not None else F.reverse(keys)
+    rv = reversed_values if reversed_values is not None else F.reverse(values)
+    firsts = F.array_distinct(rk)
+    deduplicated = F.map_from_arrays(
+        firsts, F.transform(firsts, lambda k: F.element_at(rv, F.array_position(rk, k).cast("int")))
     )
+    unique = F.size(F.array_distinct(keys)) == F.size(keys)
+    return F.when(unique, F.map_from_arrays(keys, values)).otherwise(deduplicated)
 
 
-def last_wins_map(items: Column) -> Column:
-    """``map<key, value>`` keeping the last item of each key.
+def with_last_wins(df: DataFrame, keys: Column, values: Column, out: str) -> DataFrame:
+    """``df`` with column ``out``, the last-wins map of ``keys`` and ``values``.
 
-    Items are tagged with their position and sorted by ``(key, position)``; an item survives when
-    the next sorted item has another key. This is O(n log n) per record, where comparing every
-    item with every later item would be quadratic in the number of items.
+    The key and value arrays and their reversals are computed once, in projections of their
+    own, so the per-key lookup of :func:`last_wins_map` only reads columns.
     """
-    tagged = F.transform(items, lambda p, i: F.struct(p["key"].alias("key"), i.alias("pos"), p["value"].alias("value")))
-    ordered = F.array_sort(tagged)
-    following = F.slice(ordered, 2, F.greatest(F.size(ordered) - 1, F.lit(0)))
-    paired = F.zip_with(
-        ordered, following, lambda e, nxt: F.struct(e["key"].alias("key"), e["value"].alias("value"), nxt["key"].alias("next_key"))
-    )
-    kept = F.filter(paired, lambda e: e["next_key"].isNull() | (e["next_key"] != e["key"]))
-    return F.map_from_entries(F.transform(kept, lambda e: F.struct(e["key"], e["value"])))
+    staged = df.select("*", keys.alias("_lw_k"), values.alias("_lw_v"))
+    staged = staged.select("*", F.reverse("_lw_k").alias("_lw_rk"), F.reverse("_lw_v").alias("_lw_rv"))
+    built = last_wins_map(F.col("_lw_k"), F.col("_lw_v"), F.col("_lw_rk"), F.col("_lw_rv"))
+    return staged.withColumn(out, built).drop("_lw_k", "_lw_v", "_lw_rk", "_lw_rv")

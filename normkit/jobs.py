@@ -13,14 +13,14 @@ from normkit.plans import sales_model as sm
 from normkit.plans import sales_reports as sr
 from normkit.session import scratch_path
 from normkit.sources import sheet
-from normkit.sources.tables import read_table
+from normkit.sources.tables import read_table, spread
 
 DEFAULT_CUSTOMER = "Harbor Supply Collective"
 DEFAULT_REGION = "Northern Reach"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "sheet_lines")
+    return spread(read_table(spark, data_dir, "sheet_lines"))
 
 
 def _model(spark: SparkSession, data_dir: str) -> sm.SalesModel:
@@ -353,7 +353,7 @@ def grade_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 # --- variants -----------------------------------------------------------------------------
 
 def _vcf(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "vcf_lines")
+    return spread(read_table(spark, data_dir, "vcf_lines"))
 
 
 def _codes(spark: SparkSession, data_dir: str):

@@ -17,7 +17,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from normkit.functions.info import distinct_raw_items, info_items, last_wins_map
+from normkit.functions.info import (
+    info_items,
+    info_keys,
+    info_values,
+    item_texts,
+    last_wins_map,
+    split_item_texts,
+    with_last_wins,
+)
 from normkit.functions.text import split_items
 from normkit.functions.valuetype import as_double, as_long, type_code, type_name
 from normkit.sources.vcf import FIXED_FIELDS
@@ -127,8 +135,7 @@ def _sample_maps() -> Column:
     def one(_name: Column, field: Column) -> Column:
         vals = split_items(field, ":")
         n = F.least(F.size(keys), F.size(vals))
-        pairs = F.zip_with(F.slice(keys, 1, n), F.slice(vals, 1, n), lambda k, v: F.struct(k.alias("key"), v.alias("value")))
-        return last_wins_map(pairs)
+        return last_wins_map(F.slice(keys, 1, n), F.slice(vals, 1, n))
 
     return F.when(F.col("FORMAT").isNull(), F.create_map().cast("map<string,map<string,string>>")).otherwise(
         F.transform_values("SAMPLE_RAW", one)
@@ -142,7 +149,7 @@ def type_variants(parsed: DataFrame, catalogue: Mapping[str, str], carry: Sequen
     int_keys = sorted(k for k, t in catalogue.items() if t == "int")
     float_keys = sorted(k for k, t in catalogue.items() if t == "float")
     typed_keys = int_keys + float_keys
-    info = parsed.withColumn("_info", last_wins_map(info_items(F.col("INFO"))))
+    info = with_last_wins(parsed, info_keys(F.col("INFO")), info_values(F.col("INFO")), "_info")
     in_int = (lambda k, v: k.isin(int_keys)) if int_keys else (lambda k, v: F.lit(False))
     in_float = (lambda k, v: k.isin(float_keys)) if float_keys else (lambda k, v: F.lit(False))
     in_str = (lambda k, v: ~k.isin(typed_keys)) if typed_keys else (lambda k, v: F.lit(True))
@@ -201,10 +208,17 @@ def find_variant_site(parsed: DataFrame, catalogue: Mapping[str, str], chrom: st
 PREDICTOR_COLUMNS = ["file_id", "line_no", "CHROM", "POS", "REF", "ALT", *PREDICTORS, "sum_predictor_values"]
 
 
-def _predictor_items(info: Column, predictors: Sequence[str], merge_identical: bool) -> Column:
-    items = distinct_raw_items(info) if merge_identical else info_items(info)
-    names = sorted(set(predictors))
-    return F.filter(items, lambda it: it["key"].isin(names))
+def _with_predictor_map(df: DataFrame, predictors: Sequence[str], merge_identical: bool) -> DataFrame:
+    """Adds ``_pred``: predictor to code, the last valued item of each predictor key winning;
+    with ``merge_identical`` repeated identical items count once, at their first place."""
+    texts = item_texts(F.col("INFO"), predictors)
+    if merge_identical:
+        texts = F.array_distinct(texts)
+    # Records without any predictor item are dropped here, on the extracted texts, so the filter
+    # that Catalyst pushes towards the scan is one regular expression, not the whole map.
+    staged = df.withColumn("_pred_texts", texts).filter(F.size("_pred_texts") > 0)
+    keys, values = split_item_texts(F.col("_pred_texts"))
+    return with_last_wins(staged, keys, values, "_pred").drop("_pred_texts")
 
 
 def _score(df: DataFrame, weights: Mapping[str, Mapping[str, float]], predictors: Sequence[str]) -> DataFrame:
@@ -218,8 +232,7 @@ def _score(df: DataFrame, weights: Mapping[str, Mapping[str, float]], predictors
         w = F.coalesce(F.try_element_at(weight_of, F.concat(F.lit(p + "="), code[p])), F.lit(0.0))
         total = w if total is None else total + w
     return (
-        df.filter(F.size("_pred") > 0)
-        .select(
+        df.select(
             "file_id", "line_no", "CHROM", "POS", "REF", "ALT",
             *[code[p].alias(p) for p in predictors],
             total.alias("sum_predictor_values"),
@@ -238,12 +251,10 @@ def predictor_scores(
     left out (they are quarantined), so every present code has a weight."""
     from normkit.sources.vcf import unknown_code_expr
 
-    keep = parsed.filter(~unknown_code_expr(F.col("INFO"), weights))
-    df = keep.select(
-        "file_id", "line_no", "CHROM", F.col("POS").try_cast("bigint").alias("POS"), "REF", "ALT",
-        last_wins_map(_predictor_items(F.col("INFO"), list(weights), merge_identical=False)).alias("_pred"),
+    keep = parsed.filter(~unknown_code_expr(F.col("INFO"), weights)).select(
+        "file_id", "line_no", "CHROM", F.col("POS").try_cast("bigint").alias("POS"), "REF", "ALT", "INFO"
     )
-    return _score(df, weights, predictors)
+    return _score(_with_predictor_map(keep, list(weights), merge_identical=False), weights, predictors)
 
 
 def predictor_scores_untyped(
@@ -255,12 +266,10 @@ def predictor_scores_untyped(
     keeping the first before the last item of each key wins (``K=A;K=B;K=A`` gives ``B``)."""
     from normkit.sources.vcf import unknown_code_expr
 
-    keep = parsed.filter(~unknown_code_expr(F.col("INFO"), weights))
-    df = keep.select(
-        "file_id", "line_no", "CHROM", "POS", "REF", "ALT",
-        last_wins_map(_predictor_items(F.col("INFO"), list(weights), merge_identical=True)).alias("_pred"),
+    keep = parsed.filter(~unknown_code_expr(F.col("INFO"), weights)).select(
+        "file_id", "line_no", "CHROM", "POS", "REF", "ALT", "INFO"
     )
-    return _score(df, weights, predictors)
+    return _score(_with_predictor_map(keep, list(weights), merge_identical=True), weights, predictors)
 
 
 def positive_scores(scores: DataFrame) -> DataFrame:

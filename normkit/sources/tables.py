@@ -8,3 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``<data_dir>/<name>.parquet``; filters and column pruning reach the Parquet scan."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when the scan has fewer splits than the cluster has cores.
+
+    Small text tables whose parsing is CPU-heavy can arrive as one or two large row groups; a
+    round-robin repartition then costs one cheap shuffle and lets every core parse. A large input
+    already has more splits than cores, and is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from normkit.functions.info import info_items
+from normkit.functions.info import item_texts
 
 FIXED_FIELDS = ["CHROM", "POS", "ID", "REF", "ALT", "QUAL", "FILTER", "INFO"]
 POS_PATTERN = r"^\d+$"
@@ -78,15 +78,13 @@ def predictor_codes(weights: DataFrame, max_rows: int = 10_000) -> dict[str, dic
 
 
 def unknown_code_expr(info: Column, codes: Mapping[str, Mapping[str, float]]) -> Column:
-    """True when a predictor key carries a value (other than ``.``) outside its known codes."""
-    known = F.create_map(
-        *[x for p in sorted(codes) for x in (F.lit(p), F.array(*[F.lit(c) for c in sorted(codes[p])]))]
-    )
-    names = sorted(codes)
-    return F.exists(
-        info_items(info),
-        lambda it: it["key"].isin(names) & ~F.array_contains(F.try_element_at(known, it["key"]), it["value"]),
-    )
+    """True when a predictor key carries a value (other than ``.``) outside its known codes.
+
+    The predictor items are pulled out as ``key=value`` texts and compared with the known
+    ``predictor=code`` texts by ``array_except``, all native.
+    """
+    known = F.array(*[F.lit(f"{p}={c}") for p in sorted(codes) for c in sorted(codes[p])])
+    return F.size(F.array_except(item_texts(info, list(codes)), known)) > 0
 
 
 def classify_vcf_records(lines: DataFrame, codes: Mapping[str, Mapping[str, float]] | None = None) -> DataFrame:
