@@ -18,13 +18,12 @@ Plan shape: the good lines are scanned once for all five dimensions. Each line e
 dimension tuples into one exploded column, a map-side partial aggregate removes duplicates before
 the single shuffle, and one range-partitioned pass numbers all five dimensions at once. The fact
 pass scans the lines a second time, resolves the customer per line (before exploding), explodes
-the purchases, resolves products and numbers the items in file order.
+the purchases and resolves products. Numbering the items in file order (``OrderID``) is a range
+shuffle and checkpoint of the largest table, so it happens only when ``OrderDetail`` is used.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,21 +58,39 @@ COLUMNS = {
 }
 
 
-@dataclass
 class SalesModel:
-    Region: DataFrame
-    Country: DataFrame
-    Customer: DataFrame
-    ProductCategory: DataFrame
-    Product: DataFrame
-    OrderDetail: DataFrame
-    bad_lines: DataFrame
+    """The six tables and the quarantined lines.
+
+    ``items`` are the fact rows without ``OrderID``. Numbering them costs a range shuffle and a
+    checkpoint of the largest table, so ``OrderDetail`` is numbered on first use only; reports
+    that aggregate facts read ``items`` and never pay for it.
+    """
+
+    def __init__(self, Region, Country, Customer, ProductCategory, Product, items, bad_lines, OrderDetail=None):
+        self.Region = Region
+        self.Country = Country
+        self.Customer = Customer
+        self.ProductCategory = ProductCategory
+        self.Product = Product
+        self.items = items
+        self.bad_lines = bad_lines
+        self._order_detail = OrderDetail
+
+    @property
+    def OrderDetail(self) -> DataFrame:
+        if self._order_detail is None:
+            self._order_detail = number_facts(self.items)
+        return self._order_detail
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TABLES}
 
     def with_tables(self, tables: dict[str, DataFrame]) -> "SalesModel":
-        return SalesModel(**{**self.tables(), **tables}, bad_lines=self.bad_lines)
+        t = {**self.tables(), **tables}
+        return SalesModel(
+            t["Region"], t["Country"], t["Customer"], t["ProductCategory"], t["Product"],
+            items=t["OrderDetail"], bad_lines=self.bad_lines, OrderDetail=t["OrderDetail"],
+        )
 
 
 def _dimension_tuples(good: DataFrame) -> DataFrame:
@@ -160,7 +177,8 @@ def product_lookup(product: DataFrame) -> DataFrame:
 
 
 def build_facts(good: DataFrame, customer: DataFrame, product: DataFrame) -> DataFrame:
-    """OrderDetail: one row per item up to the shortest of the name, quantity and date lists."""
+    """Fact rows without ids: one per item up to the shortest of the name, quantity and date
+    lists, with ``file_id, line_no, pos`` giving file order."""
     names, qty, dates = (F.col(ITEMS[f]) for f in ("ProductName", "QuantityOrdered", "OrderDate"))
     shortest = F.least(F.size(names), F.size(qty), F.size(dates))
     lines = good.select(
@@ -187,17 +205,22 @@ def build_facts(good: DataFrame, customer: DataFrame, product: DataFrame) -> Dat
         F.to_date(F.get(F.col(ITEMS["OrderDate"]), F.col("pos")), "yyyyMMdd").alias("OrderDate"),
         F.get(F.col(ITEMS["QuantityOrdered"]), F.col("pos")).cast("bigint").alias("QuantityOrdered"),
     )
-    resolved = items.join(product_lookup(product), "ProductName")
-    numbered = dense_ids(resolved, ["file_id", "line_no", "pos"], "OrderID")
-    return numbered.select(*COLUMNS["OrderDetail"])
+    return items.join(product_lookup(product), "ProductName").select(
+        "file_id", "line_no", "pos", "CustomerID", "ProductID", "OrderDate", "QuantityOrdered"
+    )
+
+
+def number_facts(items: DataFrame) -> DataFrame:
+    """OrderDetail: ``OrderID`` 1..n in ``(file_id, line_no, pos)`` order."""
+    return dense_ids(items, ["file_id", "line_no", "pos"], "OrderID").select(*COLUMNS["OrderDetail"])
 
 
 def build_model(lines: DataFrame) -> SalesModel:
     """All six tables (lazy, anchored on checkpoints) and the quarantined lines."""
     good = good_sheet_lines(lines)
     dims = build_dimensions(good)
-    facts = build_facts(good, dims["Customer"], dims["Product"])
-    return SalesModel(**dims, OrderDetail=facts, bad_lines=sheet_bad_lines(lines))
+    items = build_facts(good, dims["Customer"], dims["Product"])
+    return SalesModel(**dims, items=items, bad_lines=sheet_bad_lines(lines))
 
 
 def dim_region(lines: DataFrame) -> DataFrame:

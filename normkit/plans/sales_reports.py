@@ -25,7 +25,7 @@ def _full_name(customer: DataFrame) -> DataFrame:
 
 def _priced_lines(m: SalesModel) -> DataFrame:
     """Facts with their exact line amount."""
-    return m.OrderDetail.join(m.Product.select("ProductID", "ProductUnitPrice"), "ProductID").withColumn(
+    return m.items.join(m.Product.select("ProductID", "ProductUnitPrice"), "ProductID").withColumn(
         "amount", line_amount(F.col("QuantityOrdered"), F.col("ProductUnitPrice"))
     )
 
@@ -63,7 +63,7 @@ def customer_order_lines(m: SalesModel, customer_name: str) -> DataFrame:
     """Every order line of the customers whose ``FirstName + ' ' + LastName`` equals the name."""
     cust = _full_name(m.Customer).filter(F.col("Name") == F.lit(customer_name)).select("CustomerID", "Name")
     return (
-        m.OrderDetail.join(cust, "CustomerID")
+        m.items.join(cust, "CustomerID")
         .join(m.Product.select("ProductID", "ProductName", "ProductUnitPrice"), "ProductID")
         .select(
             "Name",
@@ -79,7 +79,7 @@ def customer_order_lines(m: SalesModel, customer_name: str) -> DataFrame:
 def customer_total(m: SalesModel, customer_name: str) -> DataFrame:
     """Total spend of the named customer(s); equal ``(Name, Total)`` rows merged."""
     cust = _full_name(m.Customer).filter(F.col("Name") == F.lit(customer_name)).select("CustomerID", "Name")
-    facts = m.OrderDetail.join(cust.select("CustomerID"), "CustomerID", "left_semi")
+    facts = m.items.join(cust.select("CustomerID"), "CustomerID", "left_semi")
     sums = (
         facts.join(m.Product.select("ProductID", "ProductUnitPrice"), "ProductID")
         .groupBy("CustomerID")
@@ -184,7 +184,7 @@ def longest_order_gap(m: SalesModel) -> DataFrame:
     however many lines a large account has. A customer whose lines share one day yields one row
     per line but the first, gap 0.
     """
-    days = m.OrderDetail.groupBy("CustomerID", "OrderDate").agg(F.count(F.lit(1)).alias("lines"))
+    days = m.items.groupBy("CustomerID", "OrderDate").agg(F.count(F.lit(1)).alias("lines"))
     w = Window.partitionBy("CustomerID").orderBy("OrderDate")
     gaps = days.select(
         "CustomerID",

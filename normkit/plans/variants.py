@@ -59,7 +59,9 @@ UNTYPED_SCORE_SCHEMA = (
     + ", sum_predictor_values double"
 )
 
-MAX_CATALOGUE_KEYS = 1_000_000
+# The catalogue becomes literal key sets inside the typing expressions, which every task
+# receives; a call set's INFO keys number in the hundreds, so this bound is generous.
+MAX_CATALOGUE_KEYS = 10_000
 
 
 def info_strings(parsed: DataFrame) -> DataFrame:
@@ -125,7 +127,10 @@ def read_catalogue(info_types: DataFrame, max_keys: int = MAX_CATALOGUE_KEYS) ->
     """Bring the key catalogue to the driver; it has one row per distinct INFO key."""
     rows = info_types.limit(max_keys + 1).collect()
     if len(rows) > max_keys:
-        raise ValueError(f"more than {max_keys} distinct INFO keys; raise max_keys to type this data set")
+        raise ValueError(
+            f"more than {max_keys} distinct INFO keys: the INFO field is not a fixed annotation set; "
+            "check the input, or raise max_keys knowing every task then carries the key sets"
+        )
     return {r["key"]: r["data_type"] for r in rows}
 
 
