@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from normkit.functions.numeric import line_amount, money
 from normkit.operators.constraints import cascade_delete, check_constraints
+from normkit.operators.topk import top_k_with_ties
 from normkit.plans.sales_model import FOREIGN_KEYS, PRIMARY_KEYS, TABLES, SalesModel
 
 
@@ -150,16 +151,12 @@ def quarterly_customer_sales(m: SalesModel) -> DataFrame:
 def top_customers_per_quarter(m: SalesModel, top: int = 5) -> DataFrame:
     """The ``top`` customers of each quarter ranked on rounded totals, ties kept.
 
-    ``rank() <= k`` lets Spark insert a per-partition group limit before the shuffle, so only the
-    leading rows of each quarter leave every task.
+    A quarter holds every customer active in it, so the ranking runs in two exact stages
+    (:func:`normkit.operators.topk.top_k_with_ties`) rather than one task per quarter.
     """
     q = quarterly_customer_sales(m)
-    rank = F.rank().over(Window.partitionBy("Year", "Quarter").orderBy(F.desc("Total")))
-    return (
-        q.withColumn("CustomerRank", rank.cast("bigint"))
-        .filter(F.col("CustomerRank") <= top)
-        .orderBy("Year", "Quarter")
-    )
+    ranked = top_k_with_ties(q, ["Year", "Quarter"], "Total", top, "CustomerRank", bucket_cols=["CustomerID"])
+    return ranked.select("Quarter", "Year", "CustomerID", "Total", "CustomerRank").orderBy("Year", "Quarter")
 
 
 def monthly_sales_rank(m: SalesModel) -> DataFrame:

@@ -120,3 +120,19 @@ def test_stream_survives_a_restart(spark, lines, model, tmp_path):
     assert [tuple(r) for r in read_region_totals(spark, out).collect()] == [tuple(r) for r in sr.region_totals(model).collect()]
     quarantined = spark.read.parquet(f"{out}/_quarantine")
     assert quarantined.count() == 6
+
+
+@pytest.mark.parametrize("buckets", [1, 2, 7])
+def test_top_k_with_ties_is_exact(spark, buckets):
+    from normkit.operators.topk import top_k_with_ties
+
+    rnd = random.Random(3)
+    rows = [(g, i, float(rnd.randint(0, 6))) for g in ("a", "b") for i in range(60)]
+    df = spark.createDataFrame(rows, "g string, id int, v double")
+    got = sorted(tuple(r) for r in top_k_with_ties(df, ["g"], "v", 5, "r", ["id"], buckets=buckets).collect())
+    expected = []
+    for g, i, v in rows:
+        rank = 1 + sum(1 for g2, _, v2 in rows if g2 == g and v2 > v)
+        if rank <= 5:
+            expected.append((g, i, v, rank))
+    assert got == sorted(expected)
