@@ -20,7 +20,7 @@ DEFAULT_REGION = "Northern Reach"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "sheet_lines"))
+    return read_table(spark, data_dir, "sheet_lines")
 
 
 def _model(spark: SparkSession, data_dir: str) -> sm.SalesModel:
@@ -353,6 +353,7 @@ def grade_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 # --- variants -----------------------------------------------------------------------------
 
 def _vcf(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Parsing a call file line (about 150 INFO items) is CPU-heavy: use every core.
     return spread(read_table(spark, data_dir, "vcf_lines"))
 
 
