@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from normkit.functions.numeric import PRICE_TYPE
 from normkit.operators.dense_ids import dense_ids
+from normkit.operators.normalize import explode_parallel, key_lookup
 from normkit.sources.sheet import ITEMS, good_sheet_lines, sheet_bad_lines
 
 TABLES = ["Region", "Country", "Customer", "ProductCategory", "Product", "OrderDetail"]
@@ -166,44 +167,35 @@ def build_dimensions(good: DataFrame) -> dict[str, DataFrame]:
 
 def customer_lookup(customer: DataFrame) -> DataFrame:
     """``FullName -> CustomerID``: the highest id among customers with that full name."""
-    return customer.groupBy(F.concat_ws(" ", "FirstName", "LastName").alias("FullName")).agg(
-        F.max("CustomerID").alias("CustomerID")
-    )
+    full_name = F.concat_ws(" ", "FirstName", "LastName")
+    return key_lookup(customer, full_name, "CustomerID", "FullName").drop("candidates")
 
 
 def product_lookup(product: DataFrame) -> DataFrame:
     """``ProductName -> ProductID``: the highest id, so a name with two price texts takes the later one."""
-    return product.groupBy("ProductName").agg(F.max("ProductID").alias("ProductID"))
+    return key_lookup(product, "ProductName", "ProductID", "ProductName").drop("candidates")
 
 
 def build_facts(good: DataFrame, customer: DataFrame, product: DataFrame) -> DataFrame:
     """Fact rows without ids: one per item up to the shortest of the name, quantity and date
-    lists, with ``file_id, line_no, pos`` giving file order."""
-    names, qty, dates = (F.col(ITEMS[f]) for f in ("ProductName", "QuantityOrdered", "OrderDate"))
-    shortest = F.least(F.size(names), F.size(qty), F.size(dates))
+    lists, with ``file_id, line_no, pos`` giving file order. The customer is resolved per line,
+    before exploding, so a large account's lines meet the lookup once each, not once per item."""
     lines = good.select(
-        "file_id",
-        "line_no",
-        "FullName",
-        F.slice(names, 1, shortest).alias("_names"),
-        ITEMS["QuantityOrdered"],
-        ITEMS["OrderDate"],
+        "file_id", "line_no", "FullName", *[ITEMS[f] for f in ("ProductName", "QuantityOrdered", "OrderDate")]
     ).join(customer_lookup(customer), "FullName")
-    items = lines.select(
-        "file_id",
-        "line_no",
-        "CustomerID",
-        ITEMS["QuantityOrdered"],
-        ITEMS["OrderDate"],
-        F.posexplode("_names").alias("pos", "ProductName"),
-    ).select(
+    lists = {
+        "ProductName": F.col(ITEMS["ProductName"]),
+        "_qty": F.col(ITEMS["QuantityOrdered"]),
+        "_date": F.col(ITEMS["OrderDate"]),
+    }
+    items = explode_parallel(lines, lists, "shortest", keep=["file_id", "line_no", "CustomerID"]).select(
         "file_id",
         "line_no",
         "pos",
         "CustomerID",
         "ProductName",
-        F.to_date(F.get(F.col(ITEMS["OrderDate"]), F.col("pos")), "yyyyMMdd").alias("OrderDate"),
-        F.get(F.col(ITEMS["QuantityOrdered"]), F.col("pos")).cast("bigint").alias("QuantityOrdered"),
+        F.to_date("_date", "yyyyMMdd").alias("OrderDate"),
+        F.col("_qty").cast("bigint").alias("QuantityOrdered"),
     )
     return items.join(product_lookup(product), "ProductName").select(
         "file_id", "line_no", "pos", "CustomerID", "ProductID", "OrderDate", "QuantityOrdered"

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from normkit.functions.numeric import line_amount, money
 from normkit.operators.constraints import cascade_delete, check_constraints
+from normkit.operators.normalize import key_lookup
 from normkit.operators.topk import top_k_with_ties
 from normkit.plans.sales_model import FOREIGN_KEYS, PRIMARY_KEYS, TABLES, SalesModel
 
@@ -231,9 +232,7 @@ def key_lookups(m: SalesModel) -> DataFrame:
         ("Product", m.Product, F.col("ProductName"), "ProductID"),
     ]
     parts = [
-        df.groupBy(key.alias("natural_key"))
-        .agg(F.max(idc).cast("bigint").alias("id"), F.count(F.lit(1)).cast("bigint").alias("candidates"))
-        .select(F.lit(dim).alias("dimension"), "natural_key", "id", "candidates")
+        key_lookup(df, key, idc).select(F.lit(dim).alias("dimension"), "natural_key", F.col(idc).cast("bigint").alias("id"), "candidates")
         for dim, df, key, idc in specs
     ]
     out = parts[0]

@@ -142,20 +142,21 @@ def explode_order_items(lines: DataFrame) -> DataFrame:
     Each list column holds its item at that position, or null where the list is shorter;
     ``in_fact`` marks positions within the shortest of the name, quantity and date lists.
     """
+    from normkit.operators.normalize import explode_parallel
+
     good = classify_sheet_lines(lines).filter(F.col("reason").isNull())
     shortest = F.least(
         F.size(ITEMS["ProductName"]), F.size(ITEMS["QuantityOrdered"]), F.size(ITEMS["OrderDate"])
     )
-    exploded = good.select(
-        "file_id", "line_no", *[ITEMS[f] for f in LIST_FIELDS], shortest.alias("_m"),
-        F.posexplode(ITEMS["ProductName"]).alias("_i", "_name"),
+    exploded = explode_parallel(
+        good, {f: F.col(ITEMS[f]) for f in LIST_FIELDS}, "first", keep=["file_id", "line_no", shortest.alias("_m")]
     )
     return exploded.select(
         "file_id",
         "line_no",
-        (F.col("_i") + 1).cast("int").alias("pos"),
-        *[F.get(ITEMS[f], F.col("_i")).alias(f) for f in LIST_FIELDS],
-        (F.col("_i") < F.col("_m")).alias("in_fact"),
+        (F.col("pos") + 1).cast("int").alias("pos"),
+        *LIST_FIELDS,
+        (F.col("pos") < F.col("_m")).alias("in_fact"),
     )
 
 
