@@ -252,15 +252,6 @@ def delete_region(m: SalesModel, region: str) -> dict[str, DataFrame]:
     return cascade_delete(m.tables(), "Region", removed, PRIMARY_KEYS, FOREIGN_KEYS)
 
 
-def table_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """``table_name, row_count`` of DataFrames, counted in one job."""
-    parts = [tables[name].agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name in TABLES if name in tables]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def query_model(spark: SparkSession, m: SalesModel, sql: str, args: dict | None = None) -> DataFrame:
     """Run a user's SQL over the six tables, registered as temporary views under their names.
 

@@ -39,3 +39,13 @@ def test_gradebook_csv_reads_scores_as_text(spark, data_root, tmp_path):
     assert dict(back.dtypes)["Hw1"] == "string"
     typed = back.withColumn("row_no", F.col("row_no").cast("bigint"))
     assert gb.impute_row_mean(typed).count() == gb.impute_row_mean(book).count()
+
+
+def test_json_array_file(spark, tmp_path):
+    from normkit.sources.jsonl import read_json_array
+
+    # Made-up records in one top-level JSON array, the layout of a single-document export.
+    path = tmp_path / "records.json"
+    path.write_text('[{"CHROM": "1", "POS": 10, "INFO": {"AC": 2}}, {"CHROM": "22", "POS": 5, "INFO": {}}]')
+    rows = read_json_array(spark, str(path), "CHROM string, POS bigint, INFO map<string,bigint>").collect()
+    assert [(r["CHROM"], r["POS"], r["INFO"]) for r in rows] == [("1", 10, {"AC": 2}), ("22", 5, {})]
