@@ -46,13 +46,21 @@ def _customer_geography(m: SalesModel) -> DataFrame:
 
 
 def order_lines_flat(m: SalesModel) -> DataFrame:
-    """Every order line rejoined to its customer, country, region, product and category."""
-    cust = _full_name(m.Customer).select("CustomerID", "Name", "Address", "City", "CountryID")
+    """Every order line rejoined to its customer, country, region, product and category.
+
+    The dimensions are joined to each other first (customer with country and region, product
+    with category), so the fact table meets exactly two dimension-sized tables.
+    """
     geo = m.Country.select("CountryID", "Country", "RegionID").join(m.Region, "RegionID")
+    cust = (
+        _full_name(m.Customer)
+        .select("CustomerID", "Name", "Address", "City", "CountryID")
+        .join(geo, "CountryID")
+        .select("CustomerID", "Name", "Address", "City", "Country", "Region")
+    )
     prod = m.Product.join(m.ProductCategory, "ProductCategoryID")
     return (
         m.OrderDetail.join(cust, "CustomerID")
-        .join(geo, "CountryID")
         .join(prod, "ProductID")
         .select(
             "OrderID", "Name", "Address", "City", "Country", "Region", "ProductName", "ProductUnitPrice",
