@@ -4,8 +4,8 @@ A global ``row_number()`` pulls every row into one task. Here rows are range-par
 sort key and sorted within each partition; each row's position inside its partition comes from
 ``monotonically_increasing_id`` (partition index in the high bits, row counter in the low 33
 bits), and each partition's offset is the running sum of the row counts of the partitions before
-it. Only one row per partition (and group) ever leaves the executors; without groups the offsets
-table is bounded by the partition count and is broadcast.
+it. Only one row per partition (and group) ever leaves the executors, so with a fixed set of
+groups the offsets table is bounded by the partition count and is broadcast.
 
 Range boundaries are sampled, so two evaluations could cut the data differently. The tagged rows
 are therefore checkpointed to the session's reliable checkpoint folder before the counts are
@@ -31,6 +31,7 @@ def dense_ids(
     id_col: str,
     group_col: str | None = None,
     num_partitions: int | None = None,
+    broadcast_offsets: bool = True,
 ) -> DataFrame:
     """Add ``id_col`` numbering rows 1..n in ascending ``order_by`` order.
 
@@ -38,13 +39,15 @@ def dense_ids(
     dimensions can then be numbered in one pass). ``order_by`` should be a total order; ties get
     distinct but arbitrary numbers.
 
-    ``num_partitions`` defaults to the larger of ``spark.sql.shuffle.partitions`` and the input's
-    own partition count, so a large scan keeps partitions about as big as its splits; the
-    offsets table has one row per partition and group.
+    ``num_partitions`` defaults to ``spark.sql.shuffle.partitions``; size it to the data. The
+    offsets table has one row per partition and group: broadcast by default, which suits a
+    fixed, small set of groups; pass ``broadcast_offsets=False`` when the groups grow with the
+    data (one per file, say) and adaptive execution then picks the join from measured sizes. Asking a shuffled input for its
+    partition count would run its shuffles under adaptive execution, so it is not done here.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = num_partitions or max(shuffle_partitions(spark), df.rdd.getNumPartitions())
+    n = num_partitions or shuffle_partitions(spark)
     keys = ([F.col(group_col)] if group_col else []) + [F.col(c) if isinstance(c, str) else c for c in order_by]
     tagged = (
         df.repartitionByRange(n, *keys)
@@ -62,10 +65,7 @@ def dense_ids(
         before = Window.partitionBy(group_col).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_dk_off", F.coalesce(F.sum("_dk_n").over(before), F.lit(0)))
     offsets = offsets.select(*group_keys, "_dk_off", "_dk_first")
-    # Without groups the offsets have one row per partition: a proven bound, so broadcast them.
-    # With groups (say, one per file) the row count grows with the groups; the join is left to
-    # adaptive execution, which broadcasts it only when its measured size is small.
-    joined = tagged.join(F.broadcast(offsets) if group_col is None else offsets, group_keys)
+    joined = tagged.join(F.broadcast(offsets) if broadcast_offsets else offsets, group_keys)
     # Within one partition the rows of a group are contiguous, so the distance from the group's
     # first row counter is the row's rank inside the group and partition.
     return joined.withColumn(

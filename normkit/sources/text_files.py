@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from normkit.operators.dense_ids import dense_ids
+from normkit.session import shuffle_partitions
 
 
 def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -27,7 +28,12 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
     )
-    numbered = dense_ids(raw, ["_split", "_row"], "_n", group_col="file_id")
+    # A plain scan knows its split count without running anything; keep ranges about split-sized.
+    splits = raw.rdd.getNumPartitions()
+    numbered = dense_ids(
+        raw, ["_split", "_row"], "_n", group_col="file_id",
+        num_partitions=max(splits, shuffle_partitions(spark)), broadcast_offsets=False,
+    )
     return numbered.select("file_id", (F.col("_n") - 1).alias("line_no"), "loaded_at", "line")
 
 
