@@ -11,9 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from normkit.llm import byte_bpe, compression_rules, line_dedup, mixing
+from normkit.llm import byte_bpe, compression_rules, line_dedup, mixing, ngram_join, text_density, url_filter
 from normkit.sources.tables import read_table
 
+#: Verdict, host and path of the standing rules.
+URL_RULES = [
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+]
+
 
 def encode_documents(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Token count and digests of each document's ids and of the text decoded from them."""
@@ -49,3 +57,24 @@ def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "whole_ratio", "bad_chunk_share",
     )
+
+
+def filter_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict on every page's URL, with the aliases that the pages themselves declare."""
+    pages = read_table(spark, data_dir, "pages")
+    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    aliases = url_filter.stored(url_filter.declared_aliases(pages), "declared-aliases")
+    judged = url_filter.filter_urls(pages.select("page_id", "url"), rules, aliases)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "url")
+
+
+def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return text_density.extract_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share at least 80% of their five-word shingles."""
+    found = ngram_join.jaccard_components(read_table(spark, data_dir, "documents"))
+    return found.select(F.col("doc").alias("doc_id"), F.col("n_ngrams").alias("n_shingles"), F.col("component").alias("component_id"))
