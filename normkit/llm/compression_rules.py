@@ -18,6 +18,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 #: Least raw bytes, lowest and highest ratio allowed from there on. Below 300 bytes the frame's own
 #: bytes weigh too much for an upper limit.
@@ -27,8 +28,8 @@ CHUNK_BAND = (0.22, 0.85)
 
 _WORDS = re.compile("[^\x20\x09-\x0d]+").findall
 _FIELDS = {
-    "n_words": "bigint", "word_chars": "bigint", "n_symbols": "bigint", "n_dup_lines": "bigint",
-    "n_repeat_words": "bigint", "whole_ratio": "double", "bad_chunk_share": "double",
+    "n_words": LongType(), "word_chars": LongType(), "n_symbols": LongType(), "n_dup_lines": LongType(),
+    "n_repeat_words": LongType(), "whole_ratio": DoubleType(), "bad_chunk_share": DoubleType(),
 }
 
 
@@ -64,12 +65,12 @@ def measure(text: str | None, compress) -> tuple:
     )
 
 
-@F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in _FIELDS.items()))
+@F.arrow_udf(StructType([StructField(name, kind) for name, kind in _FIELDS.items()]))
 def _measured(texts: pa.Array) -> pa.Array:
     compress = zstandard.ZstdCompressor(level=3).compress
     rows = [measure(text.as_py(), compress) for text in texts]
     columns = zip(*rows, strict=True) if rows else [()] * len(_FIELDS)
-    kinds = [pa.int64() if kind == "bigint" else pa.float64() for kind in _FIELDS.values()]
+    kinds = [pa.int64() if isinstance(kind, LongType) else pa.float64() for kind in _FIELDS.values()]
     return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], list(_FIELDS))
 
 

@@ -22,6 +22,7 @@ from string import ascii_lowercase, ascii_uppercase
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from normkit.llm.stored import stored
 
@@ -63,7 +64,7 @@ class LineRuns:
             self._put(merged.repartition(*_KEY), level + 1)
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _without(texts: pa.Array, dropped: pa.Array) -> pa.Array:
     kept = []
     for text, positions in zip(texts, dropped, strict=True):

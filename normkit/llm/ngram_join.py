@@ -4,11 +4,11 @@ Two documents link when their sets of distinct word n-grams have a Jaccard simil
 ``percent``. The search is exact (but for 64-bit hash collisions) and runs in four steps:
 
 1. Each document becomes a set of hashes. Equal sets collapse to one class, named by its lowest id.
-   N-grams that are frequent anywhere are noted in a level table of fixed size.
-2. Sets are ordered from rare to frequent n-grams. Linked sets must share an n-gram in the first part
-   of that order (one more than the share that may differ), so only that part is shuffled. What
-   shares one, directly or by steps, is a group; passages that many documents repeat come last in the
-   order and don't join documents that are otherwise unlike.
+2. In hash order, linked sets must share a known number of n-grams near their starts, so only the
+   starts are shuffled. A set whose start holds too few n-grams known from other sets has no links and
+   is done. Of what remains, the most frequent n-grams are not needed to find a partner; sets that meet
+   in one of the others, directly or by steps, are a group. Passages that many documents repeat thus
+   don't join documents that are otherwise unlike.
 3. Each group's sets are stored in a prefix tree, frequent n-grams first. A probe walks down the tree
    and counts a shared start once for all sets below; it leaves a subtree when the n-grams that remain
    cannot reach the required overlap. Sets already connected are not compared again. Large groups are
@@ -28,7 +28,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -36,12 +35,10 @@ from pyspark.sql import Window
 from normkit.llm.components import connected_components
 from normkit.llm.stored import stored
 
-#: Slots of the level table, and how many of the most frequent are filled.
-LEVEL_SLOTS = 1 << 22
-FREQUENT_SLOTS = 1 << 19
-#: N-grams that are counted together before counts are passed on, and that make a block of a group.
-COUNTED_TOGETHER = 4_000_000
-BLOCK_NGRAMS = 1_000_000
+#: Share of a set's n-grams, in percent, that its start holds beyond those that a partner may lack.
+EXTRA = 15
+#: N-grams in a block of a group.
+BLOCK_NGRAMS = 2_000_000
 _MEMO_WORDS = 300_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -74,65 +71,53 @@ def _set_id(ngrams: np.ndarray) -> int:
 
 
 def _describe(docs: DataFrame, n: int) -> DataFrame:
-    """A row ``doc, n_ngrams, set_id`` for each document, and rows ``slot, seen`` of repeated n-grams."""
-    schema = pa.schema([("doc", pa.int64()), ("n_ngrams", pa.int64()), ("set_id", pa.int64()), ("slot", pa.int64()), ("seen", pa.int64())])
+    """``doc, n_ngrams, set_id`` of each document."""
 
-    def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
-        ngrams, seen = np.unique(np.concatenate(sets), return_counts=True)
-        slots, seen = ngrams[seen > 2] & np.uint64(LEVEL_SLOTS - 1), seen[seen > 2]
-        empty = pa.nulls(len(slots), pa.int64())
-        return pa.record_batch([empty, empty, empty, pa.array(slots.astype(np.int64)), pa.array(seen)], schema=schema)
-
-    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, sets, total = _WordHashes(), [], 0
-        for batch in batches:
-            found = []
-            for text in batch.column("text"):
-                ngrams = ngram_set(text.as_py(), n, hashes)
-                sets.append(ngrams)
-                total += len(ngrams)
-                found.append((len(ngrams), _set_id(ngrams)))
-                if total >= COUNTED_TOGETHER:
-                    yield counted(sets)
-                    sets, total = [], 0
-            empty = pa.nulls(len(found), pa.int64())
-            sizes, ids = (pa.array([row[k] for row in found], pa.int64()) for k in (0, 1))
-            yield pa.record_batch([batch.column("doc"), sizes, ids, empty, empty], schema=schema)
-        if sets:
-            yield counted(sets)
-
-    return docs.mapInArrow(described, "doc bigint, n_ngrams bigint, set_id bigint, slot bigint, seen bigint")
+    @F.arrow_udf("n_ngrams bigint, set_id bigint")
+    def described(texts: pa.Array) -> pa.Array:
+        hashes = _WordHashes()
+        sets = [ngram_set(text.as_py(), n, hashes) for text in texts]
+        columns = [[len(one) for one in sets], [_set_id(one) for one in sets]]
+        return pa.StructArray.from_arrays([pa.array(column, pa.int64()) for column in columns], ["n_ngrams", "set_id"])
 
+    return docs.select("doc", described("text").alias("found")).select("doc", "found.*")
 
-def _levels(described: DataFrame) -> Broadcast:
-    """How frequent the n-grams of each slot are, as a power of two; the table's size is fixed."""
-    seen = described.filter("slot IS NOT NULL").groupBy("slot").agg(F.sum("seen").alias("seen"))
-    top = seen.orderBy(F.desc("seen"), "slot").limit(FREQUENT_SLOTS).toPandas()
-    levels = np.zeros(LEVEL_SLOTS, np.uint8)
-    levels[top["slot"].to_numpy(np.int64)] = np.log2(top["seen"].to_numpy(np.float64)).astype(np.uint8)
-    return described.sparkSession.sparkContext.broadcast(levels)
 
-
-def _first_ngrams(docs: DataFrame, n: int, percent: int, levels: Broadcast) -> DataFrame:
-    """``ngram, set_id``: the part of each set in which linked sets must meet."""
+def _starts(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """``ngram, set_id``: the start of each set in hash order."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, table = _WordHashes(), levels.value
+        hashes = _WordHashes()
         for batch in batches:
-            parts, ids = [], []
+            parts, ids = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
             for text in batch.column("text"):
                 ngrams = ngram_set(text.as_py(), n, hashes)
-                level = table[ngrams & np.uint64(LEVEL_SLOTS - 1)]
-                meet = len(ngrams) - -(-percent * len(ngrams) // 100) + 1 if len(ngrams) else 0
-                order = np.argsort(level, kind="stable")[:meet] if level.any() else slice(meet)
-                parts.append(ngrams[order])
+                start = (100 - percent) * len(ngrams) // 100 + -(-EXTRA * len(ngrams) // 100)
+                parts.append(ngrams[:start])
                 ids.append(np.full(len(parts[-1]), _set_id(ngrams), np.int64))
-            if parts:
-                yield pa.record_batch([pa.array(np.concatenate(parts).view(np.int64)), pa.array(np.concatenate(ids))], ["ngram", "set_id"])
+            yield pa.record_batch([pa.array(np.concatenate(parts).view(np.int64)), pa.array(np.concatenate(ids))], ["ngram", "set_id"])
 
     return docs.select("text").mapInArrow(cut, "ngram bigint, set_id bigint")
 
 
+def _meetings(docs: DataFrame, classes: DataFrame, n: int, percent: int) -> DataFrame:
+    """Edges ``a, b`` between set ids; sets that link are connected by them."""
+    same = Window.partitionBy("ngram")
+    known = _starts(docs, n, percent).select(
+        "ngram", "set_id", F.count("*").over(same).alias("seen"), F.min("set_id").over(same).alias("low"),
+        F.max("set_id").over(same).alias("high"),
+    )
+    known = known.filter("low <> high").select("ngram", "set_id", "seen").distinct()
+    # A partner has at least percent of this set's size, and its start that much extra to share.
+    least = F.ceil(F.ceil(F.col("n_ngrams") * percent / 100) * EXTRA / 100)
+    ranked = known.join(classes.select("set_id", least.alias("least")), "set_id").select(
+        "ngram", "set_id", "least", F.count("*").over(Window.partitionBy("set_id")).alias("shared"),
+        F.row_number().over(Window.partitionBy("set_id").orderBy("seen", "ngram")).alias("place"),
+    )
+    needed = ranked.filter("place <= shared - least + 1").select("ngram", "set_id", F.min("set_id").over(same).alias("low"))
+    return needed.filter("set_id <> low").select(F.col("set_id").alias("a"), F.col("low").alias("b")).distinct()
+
+
 class _Node:
     __slots__ = ("below", "children", "high", "low", "members", "run")
 
@@ -248,12 +233,9 @@ def jaccard_components(
 ) -> DataFrame:
     """``doc, n_ngrams, component``: one row per row of ``docs``; ids are integers."""
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.col(text_col).alias("text"))
-    described = stored(_describe(texts, n), "ngram-sets")
-    known = described.filter("slot IS NULL").select("doc", "n_ngrams", "set_id")
+    known = stored(_describe(texts, n), "ngram-sets")
     classes = known.filter("n_ngrams > 0").groupBy("set_id").agg(F.min("doc").alias("doc"), F.max("n_ngrams").alias("n_ngrams"))
-    met = _first_ngrams(texts, n, percent, _levels(described))
-    lowest = met.withColumn("low", F.min("set_id").over(Window.partitionBy("ngram")))
-    near = stored(lowest.filter("set_id <> low").select(F.col("set_id").alias("a"), F.col("low").alias("b")).distinct(), "met")
+    near = stored(_meetings(texts, classes, n, percent), "meetings")
     groups = connected_components(near).withColumnRenamed("node", "set_id")
     dealt = stored(_blocks(stored(classes.join(groups, "set_id").drop("set_id"), "groups")), "blocks")
     tasks = max(1, dealt.count() // 500)

@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from normkit.llm import byte_bpe, compression_rules, line_dedup, mixing, ngram_join, text_density, url_filter
+from normkit.llm import (
+    byte_bpe,
+    compression_rules,
+    embedding_dedup,
+    line_dedup,
+    mixing,
+    ngram_join,
+    text_density,
+    url_filter,
+    weak_labels,
+)
+from normkit.llm.stored import stored
 from normkit.sources.tables import read_table
 
 #: Verdict, host and path of the standing rules.
@@ -44,7 +55,7 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
     docs = read_table(spark, data_dir, "documents")
     sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
-    mixed = mixing.mix(mixing.stored(sized, "sizes"))
+    mixed = mixing.mix(stored(sized, "sizes"))
     return mixed.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"
     )
@@ -63,7 +74,7 @@ def filter_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict on every page's URL, with the aliases that the pages themselves declare."""
     pages = read_table(spark, data_dir, "pages")
     rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
-    aliases = url_filter.stored(url_filter.declared_aliases(pages), "declared-aliases")
+    aliases = stored(url_filter.declared_aliases(pages), "declared-aliases")
     judged = url_filter.filter_urls(pages.select("page_id", "url"), rules, aliases)
     return judged.select("page_id", "host", "path", "rule", "verdict", "url")
 
@@ -78,3 +89,15 @@ def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents that share at least 80% of their five-word shingles."""
     found = ngram_join.jaccard_components(read_table(spark, data_dir, "documents"))
     return found.select(F.col("doc").alias("doc_id"), F.col("n_ngrams").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate vectors of one label: links, component, and whether the vector stays."""
+    found = embedding_dedup.link_embeddings(read_table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score and verdict of each document, learned from weak labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return weak_labels.score_quality(docs).drop("text")

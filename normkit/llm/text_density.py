@@ -19,6 +19,7 @@ from html.parser import HTMLParser
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
@@ -151,7 +152,7 @@ def main_text(html: str | None) -> str:
     return " ".join("".join(pieces).split())
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _main_text(pages: pa.Array) -> pa.Array:
     return pa.array([main_text(page.as_py()) for page in pages], pa.string())
 
