@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 #: Least raw bytes, lowest and highest ratio allowed from there on. Below 300 bytes the frame's own
-#: bytes weigh too much for an upper limit.
-BANDS = ((0, 0.20, float("inf")), (300, 0.30, 0.95), (1000, 0.28, 0.85), (10000, 0.25, 0.80))
+#: bytes weigh too much for an upper limit; random base64 text stays at 0.75 and more.
+BANDS = ((0, 0.20, float("inf")), (300, 0.30, 0.90), (1000, 0.28, 0.74), (10000, 0.25, 0.72))
 CHUNK_BYTES = 4096
-CHUNK_BAND = (0.22, 0.85)
+CHUNK_BAND = (0.22, 0.74)
 
 _WORDS = re.compile("[^\x20\x09-\x0d]+").findall
 _FIELDS = {

@@ -79,7 +79,8 @@ def dedup_lines(
 ) -> DataFrame:
     """Documents without the lines that an earlier document holds; adds ``n_lines``, ``n_dropped``."""
     texts = docs.withColumn(text_col, F.coalesce(text_col, F.lit("")))
-    cuts = sorted(set(docs.approxQuantile(id_col, [n / batches for n in range(1, batches)], 0.01)))
+    shares = [n / batches for n in range(batches)]
+    cuts = sorted(set((docs.agg(F.percentile_approx(id_col, shares, 1000)).first()[0] or [])[1:]))
     batch = reduce(lambda n, cut: n + (F.col("doc") > cut).cast("int"), cuts, F.lit(0))
     keyed = line_keys(texts, id_col, text_col, min_chars).filter("doc IS NOT NULL").withColumn("batch", batch)
     keyed = stored(keyed, "line-keys", "batch")

@@ -39,6 +39,7 @@ from normkit.llm.stored import stored
 EXTRA = 15
 #: N-grams in a block of a group.
 BLOCK_NGRAMS = 2_000_000
+SIFT_BITS = 1 << 24
 _MEMO_WORDS = 300_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -215,6 +216,19 @@ def _blocks(members: DataFrame) -> DataFrame:
     )
 
 
+def _sift(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Texts whose id may be among ``wanted``, by a bitmap of at most SIFT_BITS that is broadcast.
+
+    It keeps most texts that no group needs out of the shuffle of the exact join that follows.
+    """
+    spot = F.pmod(F.xxhash64("doc"), F.lit(SIFT_BITS)) + 1
+    part, bit = F.bitmap_bucket_number(spot).alias("part"), F.bitmap_bit_position(spot).alias("bit")
+    bits = wanted.select(part, bit).groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.expr("cast(conv(hex(substring(bits, cast(bit div 8 as int) + 1, 1)), 16, 10) as int)")
+    found = texts.select("*", part, bit).join(F.broadcast(bits), "part")
+    return found.filter(F.expr("power(2, bit % 8)").cast("int").bitwiseAND(byte) != 0).select(*texts.columns)
+
+
 def _link_groups(texts: DataFrame, n: int, percent: int, tasks: Column) -> DataFrame:
     def linked(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         hashes, found = _WordHashes(), []
@@ -242,7 +256,7 @@ def jaccard_components(
     task = F.when(F.col("pair").isNull(), F.pmod(F.xxhash64("component"), F.lit(tasks)).cast("string")).otherwise(
         F.concat_ws("/", "component", "pair")
     )
-    links = stored(_link_groups(dealt.join(texts, "doc"), n, percent, task), "ngram-links")
+    links = stored(_link_groups(dealt.join(_sift(texts, dealt), "doc"), n, percent, task), "ngram-links")
     joined = connected_components(links).withColumnRenamed("node", "lowest")
     named = known.join(classes.select("set_id", F.col("doc").alias("lowest")), "set_id", "left").join(joined, "lowest", "left")
     return named.select("doc", "n_ngrams", F.coalesce("component", "lowest", "doc").alias("component"))

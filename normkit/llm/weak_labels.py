@@ -99,7 +99,7 @@ def _features(texts: pa.Array) -> pa.Array:
 def estimate(patterns: dict[str, int], rounds: int = 100) -> tuple[dict[str, float], np.ndarray]:
     """Chance of good for each vote pattern, and each labeller's ``[class, vote]`` chances."""
     keys = sorted(patterns)
-    cast = np.array([["-.+".index(vote) for vote in key] for key in keys]).reshape(len(keys), -1)
+    cast = np.array([["-.+".index(vote) for vote in key] for key in keys], int).reshape(len(keys), len(LABELLERS))
     weight, good = np.array([patterns[key] for key in keys], float), ~(cast == 0).any(axis=1)  # junk has one bad trait or more
     chance = np.where(good, 0.9, 0.1)
     rates = np.full((cast.shape[1], 2, 3), 1 / 3)
@@ -109,7 +109,7 @@ def estimate(patterns: dict[str, int], rounds: int = 100) -> tuple[dict[str, flo
         for labeller in range(cast.shape[1]):
             for vote in range(3):
                 seen = both[:, cast[:, labeller] == vote].sum(axis=1) + weight.sum() * EXPECTED[:, vote]
-                rates[labeller, :, vote] = seen / (both.sum(axis=1) + weight.sum())
+                rates[labeller, :, vote] = seen / np.maximum(1e-9, both.sum(axis=1) + weight.sum())
         told = np.where(cast == 1, 0.0, 1.0)  # silence says nothing
         likely = [np.log(prior[c]) + (told * np.log(rates[np.arange(cast.shape[1]), c, cast])).sum(axis=1) for c in (0, 1)]
         chance = 1 / (1 + np.exp(np.clip(likely[0] - likely[1], -50, 50)))
