@@ -1,4 +1,6 @@
-"""Run one job: ``python -m normkit <job> <data_dir> [--out PATH] [--format parquet|json|csv]``.
+"""Run one job: ``python -m normkit <job> <data_dir> [--set NAME=VALUE] [--out PATH] [--format parquet|json|csv]``.
+
+``--set`` gives a job's own parameter, such as a customer's name or a site to look up.
 
 Without ``--out`` the first rows are shown. The session takes its master, resources and
 ``spark.checkpoint.dir`` from the usual Spark configuration (``spark-defaults.conf``,
@@ -30,10 +32,15 @@ def main() -> None:
     parser.add_argument("--out", help="write the result here instead of showing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --out")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     args = parser.parse_args()
 
+    job = getattr(jobs, args.job)
+    kinds = {name: str(param.annotation) for name, param in inspect.signature(job).parameters.items()}
+    given = dict(item.split("=", 1) for item in args.set)
+    params = {name: int(value) if kinds.get(name) == "int" else value for name, value in given.items()}
     spark = SparkSession.builder.appName(f"normkit-{args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.data_dir)
+    result = job(spark, args.data_dir, **params)
     if args.out:
         result.write.mode("overwrite").format(args.format).save(args.out)
     else:

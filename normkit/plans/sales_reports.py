@@ -145,7 +145,10 @@ def top_country_per_region(m: SalesModel) -> DataFrame:
 
 
 def quarterly_customer_sales(m: SalesModel) -> DataFrame:
-    """Sales per customer per calendar quarter and year, whole units."""
+    """Sales per customer per calendar quarter and year, whole units.
+
+    The customer is the last sort key, so that a quarter can span several tasks.
+    """
     lines = _priced_lines(m)
     grouped = lines.groupBy(
         F.year("OrderDate").cast("bigint").alias("Year"),
@@ -153,7 +156,7 @@ def quarterly_customer_sales(m: SalesModel) -> DataFrame:
         "CustomerID",
     ).agg(F.sum("amount").alias("raw"))
     return grouped.select("Quarter", "Year", "CustomerID", money(F.col("raw"), 0).alias("Total")).orderBy(
-        "Year", "Quarter"
+        "Year", "Quarter", "CustomerID"
     )
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import assert_same_rows, duck_views
+from sql_compare import assert_same_rows, duck_views
 
 from normkit import jobs
 from normkit.plans import gradebook_sql, sales_sql, students_sql, variants_sql
