@@ -36,6 +36,7 @@ EXPECTED = np.array([[0.3, 0.4, 0.3], [0.001, 0.4, 0.599]])
 _CLASSES = bytes(
     ord("A") if 65 <= c <= 90 else ord("0") if 48 <= c <= 57 else ord("a") if 97 <= c <= 122 or c > 127 else c for c in range(256)
 )
+_ODD = re.compile(rb"[#*$%&|<>{}\\^~=_]").search
 _RUNS = re.compile(rb"(.)\1+")
 
 
@@ -48,7 +49,7 @@ def votes(text: str | None, counts: Counter[bytes]) -> str:
     total = counts.total()
     if total < 20:
         return "." * len(LABELLERS)
-    odd = sum(seen for word, seen in counts.items() if re.search(rb"[#*$%&|<>{}\\^~=_]", word))
+    odd = sum(seen for word, seen in counts.items() if _ODD(word))
     ends = sum(seen for word, seen in counts.items() if word[-1:] in b".?!;:")
     lines = [line for line in (text or "").split("\n") if line.strip()]
     upper = sum(seen for word, seen in counts.items() if len(word) > 1 and word.isupper()) / total
