@@ -2,7 +2,8 @@
 
 Two rounding rules are in use and must not be mixed up:
 
-* money totals are summed as exact decimals and rounded half away from zero (``round``);
+* money is counted in whole units of 10^-10, summed exactly and rounded half away from zero
+  (``round``), so prices may have up to ten decimals and eighteen integer digits;
 * score statistics are doubles rounded half to even on the scaled value, ``rint(x * 10^n) / 10^n``
   (not ``bround``, which rounds the shortest decimal text of the double and so turns 1.015 into
   1.02 where the double is really 1.01499...).
@@ -10,12 +11,15 @@ Two rounding rules are in use and must not be mixed up:
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exact type for unit prices: up to twelve integer digits and six decimals.
-PRICE_TYPE = "decimal(18,6)"
-QUANTITY_TYPE = "decimal(18,0)"
+# Exact types for unit prices and for quantities, which may be any bigint.
+PRICE_TYPE = "decimal(28,10)"
+QUANTITY_TYPE = "decimal(19,0)"
+MONEY_DECIMALS = 10
 
 
 def round_half_even(col: Column, places: int = 0) -> Column:
@@ -28,10 +32,19 @@ def round_half_even(col: Column, places: int = 0) -> Column:
 
 
 def line_amount(quantity: Column, unit_price: Column) -> Column:
-    """Exact ``quantity * unit_price`` as a decimal."""
-    return quantity.cast(QUANTITY_TYPE) * unit_price.cast(PRICE_TYPE)
+    """Exact ``quantity * unit_price`` in units of 10^-10.
+
+    Whole units keep the product exact: Spark would cut decimals to make room for integer digits.
+    """
+    units = (unit_price.cast(PRICE_TYPE) * F.lit(Decimal(10**MONEY_DECIMALS))).cast("decimal(28,0)")
+    return quantity.cast("decimal(28,0)") * units
+
+
+def round_money(amount: Column, places: int) -> Column:
+    """Round an amount of :func:`line_amount` half away from zero; it stays in units."""
+    return F.round(amount, places - MONEY_DECIMALS)
 
 
 def money(total: Column, places: int) -> Column:
-    """Round an exact decimal half away from zero and return it as a double."""
-    return F.round(total, places).cast("double")
+    """Round a sum of :func:`line_amount` half away from zero and return it as a double."""
+    return (round_money(total, places) / F.lit(Decimal(10**MONEY_DECIMALS))).cast("double")

@@ -27,7 +27,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from normkit.functions.numeric import PRICE_TYPE
 from normkit.operators.dense_ids import dense_ids
 from normkit.operators.normalize import explode_parallel, key_lookup
 from normkit.sources.sheet import ITEMS, good_sheet_lines, sheet_bad_lines
@@ -62,7 +61,7 @@ COLUMNS = {
 class SalesModel:
     """The six tables and the quarantined lines.
 
-    ``items`` are the fact rows without ``OrderID``. Numbering them costs a range shuffle and a
+    ``items`` are the fact rows without ``OrderID``, with their ``ProductUnitPrice``. Numbering them costs a range shuffle and a
     checkpoint of the largest table, so ``OrderDetail`` is numbered on first use only; reports
     that aggregate facts read ``items`` and never pay for it.
     """
@@ -90,7 +89,7 @@ class SalesModel:
         t = {**self.tables(), **tables}
         return SalesModel(
             t["Region"], t["Country"], t["Customer"], t["ProductCategory"], t["Product"],
-            items=t["OrderDetail"], bad_lines=self.bad_lines, OrderDetail=t["OrderDetail"],
+            items=t["OrderDetail"].join(t["Product"].select("ProductID", "ProductUnitPrice"), "ProductID"), bad_lines=self.bad_lines, OrderDetail=t["OrderDetail"],
         )
 
 
@@ -156,7 +155,7 @@ def build_dimensions(good: DataFrame) -> dict[str, DataFrame]:
         .select(
             F.col("id").alias("ProductID"),
             F.col("k1").alias("ProductName"),
-            F.col("k2").cast(PRICE_TYPE).cast("double").alias("ProductUnitPrice"),
+            F.col("k2").cast("double").alias("ProductUnitPrice"),
             F.col("k3").alias("ProductCategory"),
         )
         .join(category_by_name, "ProductCategory")
@@ -172,8 +171,10 @@ def customer_lookup(customer: DataFrame) -> DataFrame:
 
 
 def product_lookup(product: DataFrame) -> DataFrame:
-    """``ProductName -> ProductID``: the highest id, so a name with two price texts takes the later one."""
-    return key_lookup(product, "ProductName", "ProductID", "ProductName").drop("candidates")
+    """``ProductName -> ProductID, ProductUnitPrice``: the highest id, so a name with two price texts
+    takes the later one."""
+    last = F.max(F.struct("ProductID", "ProductUnitPrice")).alias("last")
+    return product.groupBy("ProductName").agg(last).select("ProductName", "last.*")
 
 
 def build_facts(good: DataFrame, customer: DataFrame, product: DataFrame) -> DataFrame:
@@ -198,13 +199,13 @@ def build_facts(good: DataFrame, customer: DataFrame, product: DataFrame) -> Dat
         F.col("_qty").cast("bigint").alias("QuantityOrdered"),
     )
     return items.join(product_lookup(product), "ProductName").select(
-        "file_id", "line_no", "pos", "CustomerID", "ProductID", "OrderDate", "QuantityOrdered"
+        "file_id", "line_no", "pos", "CustomerID", "ProductID", "ProductUnitPrice", "OrderDate", "QuantityOrdered"
     )
 
 
 def number_facts(items: DataFrame) -> DataFrame:
     """OrderDetail: ``OrderID`` 1..n in ``(file_id, line_no, pos)`` order."""
-    return dense_ids(items, ["file_id", "line_no", "pos"], "OrderID").select(*COLUMNS["OrderDetail"])
+    return dense_ids(items.drop("ProductUnitPrice"), ["file_id", "line_no", "pos"], "OrderID").select(*COLUMNS["OrderDetail"])
 
 
 def build_model(lines: DataFrame) -> SalesModel:

@@ -3,7 +3,7 @@
 Money is exact: a line amount is ``QuantityOrdered * ProductUnitPrice`` as a decimal, sums stay
 decimal, and totals are rounded half away from zero before they are returned as doubles.
 
-Plans aggregate before they join: facts meet the Product table for the price, collapse to one
+Plans aggregate before they join: facts already carry their price, collapse to one
 row per customer with a map-side partial aggregate, and only those customer totals meet the
 Customer, Country and Region tables. A customer with a large share of the lines therefore costs
 one partially aggregated row per task, not a skewed join partition.
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from normkit.functions.numeric import line_amount, money
+from normkit.functions.numeric import line_amount, money, round_money
 from normkit.operators.constraints import cascade_delete, check_constraints
 from normkit.operators.normalize import key_lookup
 from normkit.operators.topk import top_k_with_ties
@@ -27,9 +27,7 @@ def _full_name(customer: DataFrame) -> DataFrame:
 
 def _priced_lines(m: SalesModel) -> DataFrame:
     """Facts with their exact line amount."""
-    return m.items.join(m.Product.select("ProductID", "ProductUnitPrice"), "ProductID").withColumn(
-        "amount", line_amount(F.col("QuantityOrdered"), F.col("ProductUnitPrice"))
-    )
+    return m.items.withColumn("amount", line_amount(F.col("QuantityOrdered"), F.col("ProductUnitPrice")))
 
 
 def _customer_sums(m: SalesModel) -> DataFrame:
@@ -74,7 +72,7 @@ def customer_order_lines(m: SalesModel, customer_name: str) -> DataFrame:
     cust = _full_name(m.Customer).filter(F.col("Name") == F.lit(customer_name)).select("CustomerID", "Name")
     return (
         m.items.join(cust, "CustomerID")
-        .join(m.Product.select("ProductID", "ProductName", "ProductUnitPrice"), "ProductID")
+        .join(m.Product.select("ProductID", "ProductName"), "ProductID")
         .select(
             "Name",
             "ProductName",
@@ -89,12 +87,8 @@ def customer_order_lines(m: SalesModel, customer_name: str) -> DataFrame:
 def customer_total(m: SalesModel, customer_name: str) -> DataFrame:
     """Total spend of the named customer(s); equal ``(Name, Total)`` rows merged."""
     cust = _full_name(m.Customer).filter(F.col("Name") == F.lit(customer_name)).select("CustomerID", "Name")
-    facts = m.items.join(cust.select("CustomerID"), "CustomerID", "left_semi")
-    sums = (
-        facts.join(m.Product.select("ProductID", "ProductUnitPrice"), "ProductID")
-        .groupBy("CustomerID")
-        .agg(F.sum(line_amount(F.col("QuantityOrdered"), F.col("ProductUnitPrice"))).alias("raw"))
-    )
+    facts = _priced_lines(m).join(cust.select("CustomerID"), "CustomerID", "left_semi")
+    sums = facts.groupBy("CustomerID").agg(F.sum("amount").alias("raw"))
     return sums.join(cust, "CustomerID").select("Name", money(F.col("raw"), 2).alias("Total")).distinct()
 
 
@@ -175,11 +169,11 @@ def monthly_sales_rank(m: SalesModel) -> DataFrame:
     """Calendar months (all years pooled) ranked by the sum of per-line amounts rounded to units."""
     lines = _priced_lines(m)
     grouped = lines.groupBy(F.date_format("OrderDate", "MMMM").alias("Month")).agg(
-        F.sum(F.round(F.col("amount"), 0)).alias("raw")
+        F.sum(round_money(F.col("amount"), 0)).alias("raw")
     )
     # At most twelve rows reach this window.
     rank = F.rank().over(Window.orderBy(F.desc("raw")))
-    return grouped.select("Month", F.col("raw").cast("double").alias("Total"), rank.cast("bigint").alias("TotalRank")).orderBy(
+    return grouped.select("Month", money(F.col("raw"), 0).alias("Total"), rank.cast("bigint").alias("TotalRank")).orderBy(
         "TotalRank"
     )
 

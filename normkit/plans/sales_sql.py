@@ -91,7 +91,7 @@ product_src AS (
         FROM (SELECT names, prices, cats, unnest(generate_series(1, len(names))) AS i FROM named))
 ),
 product AS (
-  SELECT p.ProductID, p.ProductName, CAST(CAST(p.price_text AS DECIMAL(18, 6)) AS DOUBLE) AS ProductUnitPrice,
+  SELECT p.ProductID, p.ProductName, CAST(p.price_text AS DOUBLE) AS ProductUnitPrice,
     c.ProductCategoryID, CAST(p.price_text AS DECIMAL(18, 6)) AS price_dec
   FROM product_src p JOIN category_by_name c ON p.ProductCategory = c.ProductCategory
 ),

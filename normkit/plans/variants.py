@@ -59,10 +59,6 @@ UNTYPED_SCORE_SCHEMA = (
     + ", sum_predictor_values double"
 )
 
-# The catalogue becomes literal key sets inside the typing expressions, which every task
-# receives; a call set's INFO keys number in the hundreds, so this bound is generous.
-MAX_CATALOGUE_KEYS = 10_000
-
 
 def info_strings(parsed: DataFrame) -> DataFrame:
     return parsed.select("file_id", "line_no", "INFO")
@@ -123,15 +119,12 @@ def infer_column_types(parsed: DataFrame) -> DataFrame:
     return codes.select(F.inline(rows))
 
 
-def read_catalogue(info_types: DataFrame, max_keys: int = MAX_CATALOGUE_KEYS) -> dict[str, str]:
-    """Bring the key catalogue to the driver; it has one row per distinct INFO key."""
-    rows = info_types.limit(max_keys + 1).collect()
-    if len(rows) > max_keys:
-        raise ValueError(
-            f"more than {max_keys} distinct INFO keys: the INFO field is not a fixed annotation set; "
-            "check the input, or raise max_keys knowing every task then carries the key sets"
-        )
-    return {r["key"]: r["data_type"] for r in rows}
+def read_catalogue(info_types: DataFrame) -> dict[str, str]:
+    """Bring the key catalogue to the driver: one row per distinct INFO key, however many records.
+
+    It becomes literal key sets inside the typing expressions, which every task receives.
+    """
+    return {r["key"]: r["data_type"] for r in info_types.collect()}
 
 
 def _sample_maps() -> Column:

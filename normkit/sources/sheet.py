@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from normkit.functions.numeric import PRICE_TYPE
 from normkit.functions.text import first_and_rest, split_items
 
 # The eleven header fields of a sales sheet, in file order.
@@ -57,8 +58,9 @@ def classify_sheet_lines(lines: DataFrame) -> DataFrame:
 
     Reasons, first that holds: ``too_many_fields`` (more than 11 fields), ``missing_field``,
     ``short_list`` (fewer descriptions than categories, or fewer prices or categories than
-    product names), ``bad_quantity`` (an item that is not digits), ``bad_date`` (an item that is
-    not a real ``yyyyMMdd`` date) and ``bad_price`` (an item that is not a decimal number).
+    product names), ``bad_quantity`` (an item that is not digits, or too large for a bigint), ``bad_date`` (an item that is
+    not a real ``yyyyMMdd`` date) and ``bad_price`` (an item that is not a decimal number, or has
+    more than eighteen integer digits).
     """
     df = _fields(lines)
     df = df.select("*", *[split_items(F.col(f), ";").alias(ITEMS[f]) for f in LIST_FIELDS])
@@ -75,9 +77,9 @@ def classify_sheet_lines(lines: DataFrame) -> DataFrame:
             | (size["ProductCategory"] < size["ProductName"]),
             F.lit("short_list"),
         )
-        .when(F.exists(ITEMS["QuantityOrdered"], lambda x: ~x.rlike(QUANTITY_PATTERN)), F.lit("bad_quantity"))
+        .when(F.exists(ITEMS["QuantityOrdered"], lambda x: ~x.rlike(QUANTITY_PATTERN) | x.try_cast("bigint").isNull()), F.lit("bad_quantity"))
         .when(F.exists(ITEMS["OrderDate"], lambda x: ~_is_real_date(x)), F.lit("bad_date"))
-        .when(F.exists(ITEMS["ProductUnitPrice"], lambda x: ~x.rlike(PRICE_PATTERN)), F.lit("bad_price"))
+        .when(F.exists(ITEMS["ProductUnitPrice"], lambda x: ~x.rlike(PRICE_PATTERN) | x.try_cast(PRICE_TYPE).isNull()), F.lit("bad_price"))
     )
     return df.withColumn("reason", reason)
 

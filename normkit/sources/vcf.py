@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from normkit.functions.info import item_texts
+from normkit.functions.info import item_texts, last_wins_map
 
 FIXED_FIELDS = ["CHROM", "POS", "ID", "REF", "ALT", "QUAL", "FILTER", "INFO"]
 POS_PATTERN = r"^\d+$"
@@ -62,15 +62,13 @@ def _structural_reason() -> Column:
     )
 
 
-def predictor_codes(weights: DataFrame, max_rows: int = 10_000) -> dict[str, dict[str, float]]:
+def predictor_codes(weights: DataFrame) -> dict[str, dict[str, float]]:
     """``predictor -> {code: weight}`` from a ``predictor, code, weight`` table.
 
-    The table is a fixed list of known codes; it is read once on the driver (guarded by
-    ``max_rows``) and used as literal expressions in every task.
+    The table is a list of known codes, which does not grow with the records; it is read once on the
+    driver and used as literal expressions in every task.
     """
-    rows = weights.select("predictor", "code", "weight").distinct().limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"predictor weight table has more than {max_rows} rows")
+    rows = weights.select("predictor", "code", "weight").distinct().collect()
     out: dict[str, dict[str, float]] = {}
     for r in rows:
         out.setdefault(r["predictor"], {})[r["code"]] = float(r["weight"])
@@ -105,12 +103,13 @@ def vcf_bad_lines(lines: DataFrame, codes: Mapping[str, Mapping[str, float]] | N
 
 def parse_variants(lines: DataFrame) -> DataFrame:
     """Good records: the eight fixed fields verbatim, ``FORMAT`` (null if absent) and
-    ``SAMPLE_RAW``, sample name to field text, paired up to the shorter of names and fields."""
+    ``SAMPLE_RAW``, sample name to field text, paired up to the shorter of names and fields. Of a
+    sample named twice in the header, the last field counts."""
     good = classify_vcf_records(lines).filter(F.col("reason").isNull())
     joined = good.join(file_headers(lines), "file_id", "left")
     names = F.coalesce(F.col("samples"), F.array().cast("array<string>"))
     k = F.least(F.size(names), F.greatest(F.size("_f") - 9, F.lit(0)))
-    sample_raw = F.map_from_arrays(F.slice(names, 1, k), F.slice(F.col("_f"), 10, k))
+    sample_raw = last_wins_map(F.slice(names, 1, k), F.slice(F.col("_f"), 10, k))
     return joined.select(
         "file_id",
         "line_no",

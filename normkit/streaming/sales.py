@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from normkit.functions.numeric import PRICE_TYPE, QUANTITY_TYPE, money
+from normkit.functions.numeric import PRICE_TYPE, QUANTITY_TYPE, line_amount, money
 from normkit.sources.sheet import ITEMS, classify_sheet_lines, good_sheet_lines
 
 SHEET_LINES_SCHEMA = "file_id string, line_no bigint, loaded_at timestamp, line string"
@@ -77,7 +77,7 @@ def totals_from_state(state: DataFrame) -> DataFrame:
     per_customer = (
         pairs.join(products, "ProductName")
         .groupBy("FullName")
-        .agg(F.sum(F.col("qty") * F.col("price")).alias("raw"))
+        .agg(F.sum(line_amount(F.col("qty"), F.col("price"))).alias("raw"))
     )
     return (
         per_customer.join(customers, "FullName")

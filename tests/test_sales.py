@@ -136,3 +136,23 @@ def test_top_k_with_ties_is_exact(spark, buckets):
         if rank <= 5:
             expected.append((g, i, v, rank))
     assert got == sorted(expected)
+
+
+def test_long_prices_and_quantities_count_exactly(spark):
+    def sale(region, price, quantity):
+        return T.join(["Di Fox", "4 Way", "Town", region, region, "Pen " + region, "Office", "Stuff", price, quantity, "20200101"])
+
+    # Each region has its own customer name, so no key clashes.
+    sheet_lines = [
+        sale("East", "0.1234567", "1000000").replace("Di", "Ed"),
+        sale("West", "1234567890123.5", "2").replace("Di", "Flo"),
+        sale("Far", "1", "9223372036854775807"),
+        sale("Bad", "1", "92233720368547758070"),
+        sale("Worse", "1" + "0" * 18, "1"),
+    ]
+    lines = spark.createDataFrame(_file("long.tsv", sheet_lines, 1), SHEET_LINES_SCHEMA)
+    model = sm.build_model(lines)
+    assert {r["reason"] for r in model.bad_lines.collect()} == {"bad_quantity", "bad_price"}
+    assert {r["ProductUnitPrice"] for r in model.Product.collect()} == {0.1234567, 1234567890123.5, 1.0}
+    totals = {r["Region"]: r["Total"] for r in sr.region_totals(model).collect()}
+    assert totals == {"East": 123456.7, "West": 2469135780247.0, "Far": 9223372036854775807.0}

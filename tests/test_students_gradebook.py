@@ -69,3 +69,10 @@ def test_scaling_rounds_half_to_even(spark):
     scaled = gb.scale_scores(clipped, gb.derive_usernames(users), eights).first()
     assert (scaled["Hw1"], scaled["Hw2"]) == (12.0, 38.0)
     assert scaled["username"] == "an1001"
+
+
+def test_a_score_beyond_bigint_is_quarantined(spark):
+    rows = [(1, "Lee, Ann", "MSc", "Logic (2020)", "9" * 20), (2, "Fox, Di", "MSc", "Logic (2020)", "9" * 18)]
+    records = spark.createDataFrame(rows, "StudentID bigint, Name string, Degree string, Exams string, Scores string")
+    assert [(r["StudentID"], r["reason"]) for r in st.student_bad_rows(records).collect()] == [(1, "bad_score")]
+    assert [(r["StudentID"], r["Score"]) for r in st.student_exam_scores(records).collect()] == [(2, 10**18 - 1)]

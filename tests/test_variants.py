@@ -211,3 +211,13 @@ def test_approximate_distinct_counts(spark, data_root):
     assert set(approx) == set(exact)
     off = [k for k in exact if abs(approx[k] - exact[k]) > 0.05 * exact[k]]
     assert len(off) <= 0.05 * len(exact)
+
+
+def test_many_info_keys_and_a_sample_named_twice(spark):
+    info = ";".join(f"K{n}={n}" for n in range(10_001))
+    texts = ["#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT\tS1\tS1", f"1\t5\t.\tA\tC\t.\tPASS\t{info}\tGT\t0/0\t0/1"]
+    lines = spark.createDataFrame([("wide.vcf", n, None, text) for n, text in enumerate(texts)], "file_id string, line_no bigint, loaded_at timestamp, line string")
+    parsed = vcf.parse_variants(lines)
+    row = vc.type_variants(parsed, vc.read_catalogue(vc.infer_info_types(parsed))).first()
+    assert row["info_int"] == {f"K{n}": n for n in range(10_001)}
+    assert row["SAMPLE"] == {"S1": {"GT": "0/1"}}
