@@ -35,7 +35,7 @@ def line_keys(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> Da
     lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n", -1)).alias("line_no", "line"))
     key = F.translate(F.btrim("line", F.lit(_SPACE)), ascii_uppercase, ascii_lowercase)
     keyed = lines.select("doc", "line_no", key.alias("key")).filter(F.length("key") >= min_chars)
-    return keyed.select("doc", "line_no", F.xxhash64("key").alias("h1"), F.xxhash64("key", F.lit("second")).alias("h2"))
+    return keyed.select("doc", "line_no", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit("second"), "key").alias("h2"))
 
 
 class LineRuns:
