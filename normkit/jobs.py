@@ -88,16 +88,30 @@ def build_sales_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     raises and publishes nothing. Each table is a whole overwrite, so a rerun or a restart after
     a stop leaves the same files.
     """
-    from normkit.operators.publish import row_counts, write_tables
+    from normkit.operators.publish import row_counts
+
+    return row_counts(spark, _publish_model(_model(spark, data_dir), out_dir or scratch_path(spark, "sales-model")))
+
+
+def _publish_model(m: sm.SalesModel, out_dir: str) -> dict[str, str]:
+    from normkit.operators.publish import write_tables
 
-    out_dir = out_dir or scratch_path(spark, "sales-model")
-    m = _model(spark, data_dir)
     bad = sr.model_constraints(m.tables()).filter("violations > 0").collect()
     if bad:
         raise ValueError(f"sales tables violate constraints: {[r.asDict() for r in bad]}")
     paths = write_tables(m.tables(), out_dir)
     write_tables({"sheet_bad_lines": m.bad_lines}, f"{out_dir.rstrip('/')}/_quarantine")
-    return row_counts(spark, paths)
+    return paths
+
+
+def load_sheet_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load a folder of raw sales sheets: write what ``build_sales_model`` writes, return totals per file."""
+    from normkit.sources.text_files import read_text_lines
+
+    lines = read_text_lines(spark, folder)
+    m = sm.build_model(lines)
+    _publish_model(m, out_dir or scratch_path(spark, "sales-model"))
+    return sr.file_totals(lines, m)
 
 
 def key_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,6 +179,18 @@ def monthly_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return sr.monthly_sales_rank(_model(spark, data_dir))
 
 
+def sales_by_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sr.sales_by_product_category(_model(spark, data_dir))
+
+
+def customer_first_last_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sr.customer_first_last_order(_model(spark, data_dir))
+
+
+def reconcile_product_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sr.reconcile_product_prices(_lines(spark, data_dir))
+
+
 def longest_order_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return sr.longest_order_gap(_model(spark, data_dir))
 
@@ -350,6 +376,21 @@ def grade_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return spark.read.parquet(out_dir)
 
 
+def gradebook_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import gradebook as gb
+
+    return gb.gradebook_outliers(_book(spark, data_dir))
+
+
+def grade_csv_export(spark: SparkSession, path: str) -> DataFrame:
+    """Grade a gradebook from its CSV export: a file or a folder of them."""
+    from normkit.plans import gradebook as gb
+    from normkit.sources.text_files import read_gradebook_csv
+
+    book = read_gradebook_csv(spark, path, gb.SCORE_COLUMNS)
+    return gb.grade_sheet(book.withColumn("row_no", book["row_no"].cast("bigint")))
+
+
 # --- variants -----------------------------------------------------------------------------
 
 def _vcf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -496,3 +537,47 @@ def ingest_vcf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     write_jsonl(vc.type_variants(parsed, catalogue), f"{out_dir}/records")
     vcf.vcf_bad_lines(lines, codes).write.mode("overwrite").parquet(f"{out_dir}/_quarantine")
     return vcf.file_summary(lines)
+
+
+def score_vcf_folder(spark: SparkSession, folder: str, weights: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Damaging sites of a folder of call files, plain or gzipped: one row per site with its top score.
+
+    Saves the positive scores per record as JSON Lines and the quarantined records beside them.
+    """
+    from normkit.plans import cohort
+    from normkit.plans import variants as vc
+    from normkit.sources import vcf
+    from normkit.sources.jsonl import read_jsonl, write_jsonl
+    from normkit.sources.text_files import read_text_lines
+
+    out_dir = (out_dir or scratch_path(spark, "folder-scores")).rstrip("/")
+    lines, codes = read_text_lines(spark, folder), vcf.predictor_codes(weights)
+    scores = vc.positive_scores(vc.predictor_scores_untyped(vcf.parse_variants(lines), codes))
+    write_jsonl(scores, f"{out_dir}/scores")
+    vcf.vcf_bad_lines(lines, codes).write.mode("overwrite").parquet(f"{out_dir}/_quarantine")
+    return cohort.scored_sites(read_jsonl(spark, f"{out_dir}/scores", vc.UNTYPED_SCORE_SCHEMA))
+
+
+def variant_site_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import cohort
+
+    return cohort.site_summary(_parsed(spark, data_dir))
+
+
+def sample_call_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import cohort
+    from normkit.sources.vcf import file_headers
+
+    return cohort.sample_call_quality(_parsed(spark, data_dir), file_headers(_vcf(spark, data_dir)))
+
+
+def cohort_allele_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import cohort
+
+    return cohort.allele_frequency(_vcf(spark, data_dir))
+
+
+def gene_burden(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import cohort
+
+    return cohort.gene_burden(_parsed(spark, data_dir), _codes(spark, data_dir))

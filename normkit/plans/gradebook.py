@@ -10,6 +10,7 @@ All rounding here is half to even on the double value.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -172,20 +173,25 @@ def grade_from_points(raw: DataFrame, roster: DataFrame, params: ScoreParams, ke
     return graded.select(key, "first_name", "last_name", "Grade", letter_grade_expr(F.col("Grade")).alias("LetterGrade"))
 
 
+def _flag_count() -> Column:
+    """``AI_Count``: how many score cells are exactly ``AI_ISSUE``."""
+    flagged = F.filter(F.array(*[F.col(c) for c in SCORE_COLUMNS]), lambda x: x == FLAG)
+    return F.size(flagged).cast("bigint").alias("AI_Count")
+
+
 def flagged_rows(book: DataFrame) -> DataFrame:
     """Rows with at least one cell exactly ``AI_ISSUE``, with how many cells carry it."""
-    count = F.size(F.filter(F.array(*[F.col(c) for c in SCORE_COLUMNS]), lambda x: x == FLAG))
     return (
-        book.select("row_no", "username", "first_name", "last_name", count.cast("bigint").alias("AI_Count"))
+        book.select("row_no", "username", "first_name", "last_name", _flag_count())
         .filter(F.col("AI_Count") > 0)
     )
 
 
-def impute_row_mean(book: DataFrame) -> DataFrame:
+def impute_row_mean(book: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
     """Score cells as numbers: ``AI_ISSUE`` is 0; a blank (null, empty or spaces) takes the mean
     of the same row's other values in its group (homework or exams), zeros included, or stays
     null if the group has none; then every score is rounded. Rows with any other text are left
-    out."""
+    out. ``carry`` adds named columns made from the raw cells."""
     def cell(c: str) -> tuple[Column, Column]:
         raw = F.col(c)
         trimmed = strip_ws(raw)
@@ -199,8 +205,9 @@ def impute_row_mean(book: DataFrame) -> DataFrame:
     for c in SCORE_COLUMNS:
         any_invalid = any_invalid | parsed[c][1]
     df = book.filter(~any_invalid).select(
-        "row_no", "username", "first_name", "last_name", *[parsed[c][0].alias(c) for c in SCORE_COLUMNS]
+        "row_no", "username", "first_name", "last_name", *carry, *[parsed[c][0].alias(c) for c in SCORE_COLUMNS]
     )
+    kept = [c for c in df.columns if c not in SCORE_COLUMNS]
 
     def group_mean(cols: list[str]) -> Column:
         present = F.filter(F.array(*[F.col(c) for c in cols]), lambda x: x.isNotNull())
@@ -213,7 +220,7 @@ def impute_row_mean(book: DataFrame) -> DataFrame:
         round_half_even(F.coalesce(F.col(c), F.col("_hw_mean" if c in HOMEWORK else "_ex_mean")), 0).alias(c)
         for c in SCORE_COLUMNS
     ]
-    return df.select("row_no", "username", "first_name", "last_name", *filled)
+    return df.select(*kept, *filled)
 
 
 def weighted_grade(book: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
@@ -225,6 +232,25 @@ def letter_grade(book: DataFrame, weights: dict[str, float] | None = None) -> Da
     return weighted_grade(book, weights).select("row_no", "Grade", letter_grade_expr(F.col("Grade")).alias("LetterGrade"))
 
 
+def grade_sheet(book: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
+    """Each row's flagged cells, grade and letter in one pass."""
+    w = weights or ScoreParams.defaults().weight
+    graded = impute_row_mean(book, [_flag_count()]).withColumn("Grade", weighted_grade_expr(w))
+    return graded.select(
+        "row_no", "username", "first_name", "last_name", "AI_Count", "Grade", letter_grade_expr(F.col("Grade")).alias("LetterGrade")
+    )
+
+
+def gradebook_outliers(book: DataFrame, most: float = 2.0, weights: dict[str, float] | None = None) -> DataFrame:
+    """Rows whose grade lies more than ``most`` sample standard deviations from the class mean."""
+    graded = grade_sheet(book, weights).select("row_no", "username", "first_name", "last_name", "Grade")
+    mean, std = graded.agg(F.avg("Grade"), F.stddev_samp("Grade")).first()
+    if not std:  # fewer than two grades, or all equal
+        return graded.withColumn("deviations", F.lit(None).cast("double")).filter(F.lit(False))
+    away = F.col("Grade") - F.lit(mean)
+    return graded.withColumn("deviations", away / F.lit(std)).filter(F.abs(away) > F.lit(most * std))
+
+
 REPORT_NUMBERS = SCORE_COLUMNS + ["Grade"]
 
 

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from normkit.functions.numeric import line_amount, money, round_money
 from normkit.operators.constraints import cascade_delete, check_constraints
 from normkit.operators.normalize import key_lookup
+from normkit.operators.normalize import explode_parallel
 from normkit.operators.topk import top_k_with_ties
-from normkit.plans.sales_model import FOREIGN_KEYS, PRIMARY_KEYS, TABLES, SalesModel
+from normkit.plans.sales_model import FOREIGN_KEYS, PRIMARY_KEYS, TABLES, SalesModel, build_dimensions, product_lookup
+from normkit.sources.sheet import ITEMS, good_sheet_lines
 
 
 def _full_name(customer: DataFrame) -> DataFrame:
@@ -178,6 +180,53 @@ def monthly_sales_rank(m: SalesModel) -> DataFrame:
     )
 
 
+def sales_by_product_category(m: SalesModel) -> DataFrame:
+    """Units and revenue per category name and calendar year of the order date."""
+    yearly = _priced_lines(m).groupBy("ProductID", F.year("OrderDate").cast("bigint").alias("Year")).agg(
+        F.sum("QuantityOrdered").alias("Units"), F.sum("amount").alias("raw")
+    )
+    named = m.Product.join(m.ProductCategory, "ProductCategoryID").select("ProductID", "ProductCategory")
+    return (
+        yearly.join(named, "ProductID")
+        .groupBy("ProductCategory", "Year")
+        .agg(F.sum("Units").alias("Units"), money(F.sum("raw"), 2).alias("Total"))
+    )
+
+
+def customer_first_last_order(m: SalesModel) -> DataFrame:
+    """First and last order date and number of order lines of each customer with orders."""
+    spans = m.items.groupBy("CustomerID").agg(
+        F.min("OrderDate").alias("FirstOrderDate"), F.max("OrderDate").alias("LastOrderDate"), F.count("*").alias("OrderLines")
+    )
+    return m.Customer.select("CustomerID", "FirstName", "LastName").join(spans, "CustomerID")
+
+
+def reconcile_product_prices(lines: DataFrame) -> DataFrame:
+    """Products with order lines that the model charges at another price than their sheet lists."""
+    good = good_sheet_lines(lines)
+    fields = {"ProductName": "ProductName", "qty": "QuantityOrdered", "date": "OrderDate", "listed": "ProductUnitPrice"}
+    items = explode_parallel(good, {name: F.col(ITEMS[field]) for name, field in fields.items()}, "shortest", keep=[])
+    priced = items.join(product_lookup(build_dimensions(good)["Product"]), "ProductName")
+    quantity, charged = F.col("qty").cast("bigint"), F.col("ProductUnitPrice")
+    return (
+        priced.groupBy("ProductName")
+        .agg(
+            F.count_if(F.col("listed").cast("double") != charged).alias("differing_lines"),
+            money(F.sum(line_amount(quantity, F.col("listed"))), 2).alias("ListedTotal"),
+            money(F.sum(line_amount(quantity, charged)), 2).alias("ChargedTotal"),
+        )
+        .filter("differing_lines > 0")
+    )
+
+
+def file_totals(lines: DataFrame, m: SalesModel) -> DataFrame:
+    """Control totals of each sheet file: its data lines, bad lines, order lines and their revenue."""
+    files = lines.groupBy("file_id").agg(F.count_if(F.col("line_no") > 0).alias("data_lines"))
+    bad = m.bad_lines.groupBy("file_id").agg(F.count("*").alias("bad_lines"))
+    sold = _priced_lines(m).groupBy("file_id").agg(F.count("*").alias("order_lines"), money(F.sum("amount"), 2).alias("Total"))
+    return files.join(bad, "file_id", "left").join(sold, "file_id", "left").fillna(0)
+
+
 def longest_order_gap(m: SalesModel) -> DataFrame:
     """Each customer's longest gap in days between consecutive order lines, at its earliest date.
 

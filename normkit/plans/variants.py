@@ -219,7 +219,9 @@ def _with_predictor_map(df: DataFrame, predictors: Sequence[str], merge_identica
     return with_last_wins(staged, keys, values, "_pred").drop("_pred_texts")
 
 
-def _score(df: DataFrame, weights: Mapping[str, Mapping[str, float]], predictors: Sequence[str]) -> DataFrame:
+def _score(
+    df: DataFrame, weights: Mapping[str, Mapping[str, float]], predictors: Sequence[str], carry: Sequence[str] = ()
+) -> DataFrame:
     """From a ``_pred`` map (predictor to code) to one column per predictor and the weight sum."""
     weight_of = F.create_map(
         *[x for p in sorted(weights) for c in sorted(weights[p]) for x in (F.lit(f"{p}={c}"), F.lit(float(weights[p][c])))]
@@ -234,6 +236,7 @@ def _score(df: DataFrame, weights: Mapping[str, Mapping[str, float]], predictors
             "file_id", "line_no", "CHROM", "POS", "REF", "ALT",
             *[code[p].alias(p) for p in predictors],
             total.alias("sum_predictor_values"),
+            *carry,
         )
     )
 
@@ -259,15 +262,17 @@ def predictor_scores_untyped(
     parsed: DataFrame,
     weights: Mapping[str, Mapping[str, float]],
     predictors: Sequence[str] = PREDICTORS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """One-pass scores without a type catalogue: POS stays text, identical items are merged
-    keeping the first before the last item of each key wins (``K=A;K=B;K=A`` gives ``B``)."""
+    keeping the first before the last item of each key wins (``K=A;K=B;K=A`` gives ``B``). Columns
+    named in ``carry`` are passed through last."""
     from normkit.sources.vcf import unknown_code_expr
 
     keep = parsed.filter(~unknown_code_expr(F.col("INFO"), weights)).select(
-        "file_id", "line_no", "CHROM", "POS", "REF", "ALT", "INFO"
+        "file_id", "line_no", "CHROM", "POS", "REF", "ALT", "INFO", *carry
     )
-    return _score(_with_predictor_map(keep, list(weights), merge_identical=True), weights, predictors)
+    return _score(_with_predictor_map(keep, list(weights), merge_identical=True), weights, predictors, carry)
 
 
 def positive_scores(scores: DataFrame) -> DataFrame:

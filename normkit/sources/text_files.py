@@ -38,11 +38,15 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
 
 
 def read_gradebook_csv(spark: SparkSession, path: str, score_columns: Sequence[str]) -> DataFrame:
-    """A headered gradebook CSV with every score column read as text (numbers, blanks and the
-    ``AI_ISSUE`` marker share those columns); other columns keep their header names as text."""
-    header = spark.read.option("header", "true").csv(path).columns
-    schema = ", ".join(f"`{c}` string" for c in header)
-    df = spark.read.option("header", "true").schema(schema).csv(path)
+    """A headered gradebook CSV with every column read as text (numbers, blanks and the
+    ``AI_ISSUE`` marker share the score columns).
+
+    A quote inside a quoted value is doubled, and such a value may hold line breaks. A quoted empty
+    value is an empty string; one without quotes is null.
+    """
+    reader = spark.read.options(header=True, multiLine=True, quote='"', escape='"', nullValue="\0", emptyValue="")
+    df = reader.csv(path)
+    header = df.columns
     missing = [c for c in score_columns if c not in header]
     if missing:
         raise ValueError(f"gradebook file lacks score columns {missing}")

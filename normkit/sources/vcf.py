@@ -8,7 +8,7 @@ per file, which adaptive execution broadcasts once it has measured it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,10 +101,10 @@ def vcf_bad_lines(lines: DataFrame, codes: Mapping[str, Mapping[str, float]] | N
     )
 
 
-def parse_variants(lines: DataFrame) -> DataFrame:
+def parse_variants(lines: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
     """Good records: the eight fixed fields verbatim, ``FORMAT`` (null if absent) and
     ``SAMPLE_RAW``, sample name to field text, paired up to the shorter of names and fields. Of a
-    sample named twice in the header, the last field counts."""
+    sample named twice in the header, the last field counts. ``carry`` adds columns made from ``line``."""
     good = classify_vcf_records(lines).filter(F.col("reason").isNull())
     joined = good.join(file_headers(lines), "file_id", "left")
     names = F.coalesce(F.col("samples"), F.array().cast("array<string>"))
@@ -116,6 +116,7 @@ def parse_variants(lines: DataFrame) -> DataFrame:
         *[F.get("_f", i).alias(name) for i, name in enumerate(FIXED_FIELDS)],
         F.get("_f", 8).alias("FORMAT"),
         sample_raw.alias("SAMPLE_RAW"),
+        *carry,
     )
 
 
