@@ -140,11 +140,11 @@ def order_lines_flat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_order_lines(spark: SparkSession, data_dir: str, customer_name: str = DEFAULT_CUSTOMER) -> DataFrame:
-    return sr.customer_order_lines(_model(spark, data_dir), customer_name)
+    return sr.customer_order_lines(sm.build_model(_lines(spark, data_dir), customer_name), customer_name)
 
 
 def customer_total(spark: SparkSession, data_dir: str, customer_name: str = DEFAULT_CUSTOMER) -> DataFrame:
-    return sr.customer_total(_model(spark, data_dir), customer_name)
+    return sr.customer_total(sm.build_model(_lines(spark, data_dir), customer_name), customer_name)
 
 
 def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:

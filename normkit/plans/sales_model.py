@@ -24,6 +24,8 @@ shuffle and checkpoint of the largest table, so it happens only when ``OrderDeta
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,8 +95,8 @@ class SalesModel:
         )
 
 
-def _dimension_tuples(good: DataFrame) -> DataFrame:
-    """Distinct ``(dim, k1..k5)`` natural tuples of all five dimensions from one scan."""
+def _dimension_tuples(good: DataFrame, only: Sequence[str]) -> DataFrame:
+    """Distinct ``(dim, k1..k5)`` natural tuples of the dimensions in ``only`` from one scan."""
     def row(dim, k1, k2=None, k3=None, k4=None, k5=None):
         vals = [k1, k2, k3, k4, k5]
         return F.struct(
@@ -104,21 +106,23 @@ def _dimension_tuples(good: DataFrame) -> DataFrame:
 
     cat, desc = F.col(ITEMS["ProductCategory"]), F.col(ITEMS["ProductCategoryDescription"])
     name, price = F.col(ITEMS["ProductName"]), F.col(ITEMS["ProductUnitPrice"])
-    tuples = F.concat(
-        F.array(row("Region", F.col("Region"))),
-        F.array(row("Country", F.col("Country"), F.col("Region"))),
-        F.array(
+    tuples = {
+        "Region": F.array(row("Region", F.col("Region"))),
+        "Country": F.array(row("Country", F.col("Country"), F.col("Region"))),
+        "Customer": F.array(
             row("Customer", F.col("FullName"), F.col("Address"), F.col("City"), F.col("Country"), F.col("FirstName"))
         ),
-        F.transform(cat, lambda x, i: row("ProductCategory", x, F.get(desc, i))),
-        F.transform(name, lambda x, i: row("Product", x, F.get(price, i), F.get(cat, i))),
-    )
-    return good.select(F.inline(tuples)).distinct()
+        "ProductCategory": F.transform(cat, lambda x, i: row("ProductCategory", x, F.get(desc, i))),
+        "Product": F.transform(name, lambda x, i: row("Product", x, F.get(price, i), F.get(cat, i))),
+    }
+    return good.select(F.inline(F.concat(*[tuples[dim] for dim in only]))).distinct()
 
 
-def build_dimensions(good: DataFrame) -> dict[str, DataFrame]:
+def build_dimensions(good: DataFrame, only: Sequence[str] = TABLES[:5]) -> dict[str, DataFrame]:
+    """The dimension tables. ``only`` names those to collect; one that refers to another needs it too,
+    and the tables left out stay empty."""
     keys = ["k1", "k2", "k3", "k4", "k5"]
-    dims = dense_ids(_dimension_tuples(good), keys, "id", group_col="dim")
+    dims = dense_ids(_dimension_tuples(good, only), keys, "id", group_col="dim")
 
     def kind(name: str) -> DataFrame:
         return dims.filter(F.col("dim") == name)
@@ -208,29 +212,34 @@ def number_facts(items: DataFrame) -> DataFrame:
     return dense_ids(items.drop("ProductUnitPrice"), ["file_id", "line_no", "pos"], "OrderID").select(*COLUMNS["OrderDetail"])
 
 
-def build_model(lines: DataFrame) -> SalesModel:
-    """All six tables (lazy, anchored on checkpoints) and the quarantined lines."""
+def build_model(lines: DataFrame, facts_of: str | None = None) -> SalesModel:
+    """All six tables (lazy, anchored on checkpoints) and the quarantined lines.
+
+    ``facts_of`` keeps only the facts of customers with that full name: other lines are left out before
+    their purchases are exploded.
+    """
     good = good_sheet_lines(lines)
     dims = build_dimensions(good)
-    items = build_facts(good, dims["Customer"], dims["Product"])
+    sold = good if facts_of is None else good.filter(F.col("FullName") == facts_of)
+    items = build_facts(sold, dims["Customer"], dims["Product"])
     return SalesModel(**dims, items=items, bad_lines=sheet_bad_lines(lines))
 
 
 def dim_region(lines: DataFrame) -> DataFrame:
-    return build_dimensions(good_sheet_lines(lines))["Region"]
+    return build_dimensions(good_sheet_lines(lines), ["Region"])["Region"]
 
 
 def dim_country(lines: DataFrame) -> DataFrame:
-    return build_dimensions(good_sheet_lines(lines))["Country"]
+    return build_dimensions(good_sheet_lines(lines), ["Region", "Country"])["Country"]
 
 
 def dim_customer(lines: DataFrame) -> DataFrame:
-    return build_dimensions(good_sheet_lines(lines))["Customer"]
+    return build_dimensions(good_sheet_lines(lines), ["Region", "Country", "Customer"])["Customer"]
 
 
 def dim_category(lines: DataFrame) -> DataFrame:
-    return build_dimensions(good_sheet_lines(lines))["ProductCategory"]
+    return build_dimensions(good_sheet_lines(lines), ["ProductCategory"])["ProductCategory"]
 
 
 def dim_product(lines: DataFrame) -> DataFrame:
-    return build_dimensions(good_sheet_lines(lines))["Product"]
+    return build_dimensions(good_sheet_lines(lines), ["ProductCategory", "Product"])["Product"]

@@ -206,7 +206,7 @@ def reconcile_product_prices(lines: DataFrame) -> DataFrame:
     good = good_sheet_lines(lines)
     fields = {"ProductName": "ProductName", "qty": "QuantityOrdered", "date": "OrderDate", "listed": "ProductUnitPrice"}
     items = explode_parallel(good, {name: F.col(ITEMS[field]) for name, field in fields.items()}, "shortest", keep=[])
-    priced = items.join(product_lookup(build_dimensions(good)["Product"]), "ProductName")
+    priced = items.join(product_lookup(build_dimensions(good, ["ProductCategory", "Product"])["Product"]), "ProductName")
     quantity, charged = F.col("qty").cast("bigint"), F.col("ProductUnitPrice")
     return (
         priced.groupBy("ProductName")
