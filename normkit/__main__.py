@@ -28,7 +28,7 @@ def _job_names() -> list[str]:
 def main() -> None:
     parser = argparse.ArgumentParser(prog="python -m normkit")
     parser.add_argument("job", choices=_job_names())
-    parser.add_argument("data_dir", help="folder holding <table>.parquet inputs")
+    parser.add_argument("data_dir", help="folder holding <table>.parquet inputs, or the raw files of a job that reads those")
     parser.add_argument("--out", help="write the result here instead of showing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --out")

@@ -539,7 +539,7 @@ def ingest_vcf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return vcf.file_summary(lines)
 
 
-def score_vcf_folder(spark: SparkSession, folder: str, weights: DataFrame, out_dir: str | None = None) -> DataFrame:
+def score_vcf_folder(spark: SparkSession, folder: str, weights_path: str, out_dir: str | None = None) -> DataFrame:
     """Damaging sites of a folder of call files, plain or gzipped: one row per site with its top score.
 
     Saves the positive scores per record as JSON Lines and the quarantined records beside them.
@@ -551,7 +551,7 @@ def score_vcf_folder(spark: SparkSession, folder: str, weights: DataFrame, out_d
     from normkit.sources.text_files import read_text_lines
 
     out_dir = (out_dir or scratch_path(spark, "folder-scores")).rstrip("/")
-    lines, codes = read_text_lines(spark, folder), vcf.predictor_codes(weights)
+    lines, codes = read_text_lines(spark, folder), vcf.predictor_codes(spark.read.parquet(weights_path))
     scores = vc.positive_scores(vc.predictor_scores_untyped(vcf.parse_variants(lines), codes))
     write_jsonl(scores, f"{out_dir}/scores")
     vcf.vcf_bad_lines(lines, codes).write.mode("overwrite").parquet(f"{out_dir}/_quarantine")

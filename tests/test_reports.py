@@ -86,7 +86,8 @@ def test_call_files_score_alike_plain_and_gzipped(spark, tmp_path):
     (tmp_path / "in" / "a.vcf").write_bytes(text)
     (tmp_path / "in" / "b.vcf.gz").write_bytes(gzip.compress(text))
     weights = spark.createDataFrame([("SIFT_pred", "D", 1.0), ("SIFT_pred", "T", 0.0)], "predictor string, code string, weight double")
-    found = jobs.score_vcf_folder(spark, str(tmp_path / "in"), weights, str(tmp_path / "out"))
+    weights.write.parquet(str(tmp_path / "weights"))
+    found = jobs.score_vcf_folder(spark, str(tmp_path / "in"), str(tmp_path / "weights"), str(tmp_path / "out"))
     assert _rows(found) == {("1", 10, "A", "C", 1.0, 4, 2), ("1", 10, "A", "C,G", 1.0, 2, 2)}
 
 
