@@ -1,10 +1,11 @@
 """Main text of web pages by composite text density.
 
 The page becomes a tree. Parts that are never the article (menus, page headers, footers, sidebars,
-notices, adverts, forms, scripts, reader comments) are cut off by tag, role or class name. For every
-remaining node the density is its characters outside links per tag, and its density sum adds up the
-densities of its children: the node with the greatest sum holds most of the text-rich blocks. From
-there the choice climbs towards the body while the parent is at least as dense as the body itself, so
+notices, adverts, forms, scripts, reader comments) are cut off by tag, role or class name, unless they
+hold the article itself or most of the text, as a form around a whole page does. For every remaining
+node the density is its characters outside links per tag, and its density sum adds up the densities of
+its children: the node with the greatest sum holds most of the text-rich blocks. From there the choice
+climbs towards the body while the parent is at least as dense as the body itself, so
 that the article's heading and short paragraphs come along. The chosen subtree's whole text is kept.
 
 Defined results: a null, empty or tag-only page has an empty text; a page cut off in the middle is
@@ -26,13 +27,16 @@ INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q ruby s samp small span strike strong sub "
     "sup time tt u var wbr".split()
 )
-CUT = set(
-    "head script style noscript template svg canvas iframe object nav footer aside form button select textarea dialog "
-    "menu".split()
-)
+#: Never read as text, whatever they hold.
+UNSEEN = set("head script style noscript template svg canvas iframe object button select textarea".split())
+CUT = set("nav footer aside form dialog menu".split())
+#: What a head may hold; anything else ends it, as in browsers.
+HEAD_PARTS = set("head html title base basefont bgsound link meta noframes noscript script style template".split())
 CUT_ROLES = set("navigation banner contentinfo complementary search dialog alert form menu menubar".split())
+#: Names such as has-sidebar belong to a frame around the part, not to the part.
 CUT_NAMES = re.compile(
-    r"(?:^|[-_\s])(?:ad|ads|advert\w*|adverts?|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|popup|modal|"
+    r"(?:^|[-_\s])(?<!\bhas[-_])(?<!\bwith[-_])(?<!\bno[-_])"
+    r"(?:ad|ads|advert\w*|adverts?|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice|popup|modal|"
     r"newsletter|subscribe|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side-bar|footer|header|masthead|comments?|"
     r"commentlist|disqus|replies|respond|related|recommended|share|sharing|social|widget|pagination|pager)(?:$|[-_\s])",
     re.I,
@@ -46,16 +50,24 @@ REPEATS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td"
 
 
 class Node:
-    __slots__ = ("chars", "children", "cut", "links", "parent", "tag", "tags")
+    __slots__ = ("chars", "children", "cut", "gone", "links", "parent", "prose", "remark", "tag", "tags", "unseen")
+
+    def __init__(self, tag: str, parent: Node | None, cut: bool = False, unseen: bool = False):
+        self.tag, self.parent, self.cut, self.unseen, self.children = tag, parent, cut or unseen, unseen, []
+        self.chars = self.links = self.tags = self.prose = self.gone = 0
+        self.remark = False
 
-    def __init__(self, tag: str, parent: Node | None, cut: bool = False):
-        self.tag, self.parent, self.cut, self.children = tag, parent, cut, []
-        self.chars = self.links = self.tags = 0
+    def own_chars(self) -> int:
+        return sum(len("".join(child.split())) for child in self.children if isinstance(child, str))
 
     def density(self) -> float:
         return (self.chars - self.links) / max(1, self.tags)
 
 
+def _is_named(attrs: list[tuple[str, str | None]]) -> bool:
+    return any(name in ("class", "id") and CUT_NAMES.search(value or "") for name, value in attrs)
+
+
 def _is_cut(tag: str, attrs: list[tuple[str, str | None]], parent: Node) -> bool:
     if tag in CUT:
         return True
@@ -67,15 +79,16 @@ def _is_cut(tag: str, attrs: list[tuple[str, str | None]], parent: Node) -> bool
     if tag == "header":
         return within is None
     named = {name: value or "" for name, value in attrs}
-    if named.get("role", "").lower() in CUT_ROLES or "hidden" in named or named.get("aria-hidden") == "true":
+    if named.get("role", "").lower() in CUT_ROLES or named.get("aria-hidden") == "true":
         return True
-    return any(CUT_NAMES.search(named.get(name, "")) for name in ("class", "id"))
+    return _is_named(attrs)
 
 
 class _Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None)
+        self.marks: list[Node] = []
 
     def _close(self, tags: set[str], until: set[str]) -> None:
         node = self.at
@@ -86,12 +99,18 @@ class _Tree(HTMLParser):
             node = node.parent
 
     def handle_starttag(self, tag, attrs):
+        if tag not in HEAD_PARTS and self.at.tag in HEAD_PARTS:
+            self._close({"head"}, {"body", "noscript", "template"})
         if tag in CLOSES_P:
             self._close({"p"}, {"article", "section", "div", "td", "li", "body", "blockquote"})
         if tag in REPEATS:
             self._close({"dt", "dd"} if tag in ("dt", "dd") else {"td", "th"} if tag in ("td", "th") else {tag}, REPEATS[tag])
-        node = Node(tag, self.at, _is_cut(tag, attrs, self.at))
+        unseen = tag in UNSEEN or (tag not in ("html", "body", "main", "article") and any(name == "hidden" for name, _ in attrs))
+        node = Node(tag, self.at, _is_cut(tag, attrs, self.at), unseen)
         self.at.children.append(node)
+        node.remark = tag == "article" and _is_named(attrs)  # such as a reader's comment
+        if tag in ("body", "main", "article") and not node.remark:
+            self.marks.append(node)
         if tag not in VOID:
             self.at = node
 
@@ -106,21 +125,52 @@ class _Tree(HTMLParser):
             self.at = node.parent
 
     def handle_data(self, data):
+        if self.at.tag == "head" and data.strip():
+            self.at = self.at.parent
         self.at.children.append(data)
 
 
-def _in_order(root: Node) -> list[Node]:
-    """Nodes that are not cut off, parents first, without recursion."""
+def _in_order(root: Node, with_cut: bool = False) -> list[Node]:
+    """Nodes that are not cut off, or all that can be seen, parents first, without recursion."""
     found = [root]
     for node in found:
-        found.extend(child for child in node.children if isinstance(child, Node) and not child.cut)
+        found.extend(
+            child for child in node.children if isinstance(child, Node) and not (child.unseen if with_cut else child.cut)
+        )
     return found
 
 
+def _spare(root: Node, marks: list[Node]) -> None:
+    """Take back cuts around the article, and cuts that would take most of its text."""
+    nodes = _in_order(root, with_cut=True)
+    for node in reversed(nodes):
+        node.prose = 0 if node.tag == "a" else node.prose + node.own_chars()
+        if node.parent:
+            node.parent.prose += node.prose
+    longest = {}
+    for node in marks:  # those in unseen parts have no prose
+        if node.prose > (longest[node.tag].prose if node.tag in longest else 0):
+            longest[node.tag] = node
+    for node in longest.values():
+        while node:
+            node.cut, node = False, node.parent
+    article = longest.get("main") or longest.get("article") or root
+    left = article.prose
+    for node in reversed(_in_order(article, with_cut=True)):  # inner parts first: a long list of comments goes one by one
+        if node.cut or node.remark:
+            own = node.prose - node.gone
+            if 2 * own <= left:
+                left, node.gone = left - own, node.prose
+            else:
+                node.cut = False
+        if node.parent and node.tag != "a":
+            node.parent.gone += node.gone
+
+
 def _choose(root: Node) -> Node:
     nodes = _in_order(root)
     for node in reversed(nodes):
-        node.chars += sum(len("".join(child.split())) for child in node.children if isinstance(child, str))
+        node.chars += node.own_chars()
         if node.tag == "a":
             node.links = node.chars
         if node.parent:
@@ -141,6 +191,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
+    _spare(tree.root, tree.marks)
     pieces, open_ = [], [_choose(tree.root)]
     while open_:
         item = open_.pop()

@@ -17,6 +17,19 @@ def test_main_text_leaves_the_frame_out():
     assert text_density.main_text("<div>" * 3000 + "deep") == "deep"
 
 
+def test_main_text_survives_frames_around_it():
+    text, marked = "A title First paragraph of some length. Another one.", "<article>{}</article>"
+    body = "<h1>A title</h1><p>First paragraph of some length.</p><p>Another one.</p>"
+    pages = [
+        f"<html><head><title>T</title><body><nav>Menu</nav>{body}", f"<head><meta charset=utf-8><title>T</title>{body}",
+        f"<body><form><nav>Menu</nav>{marked.format(body)}<footer>Us</footer></form>", f"<body><form>{body}</form>",
+        f"<body><div class=has-sidebar>{body}<div class=sidebar>More</div></div>", f"<div class='page with-header'>{body}</div>",
+        f"<main><div class=widget>{body}</div></main>",
+        f"<div>{body}</div><div class=comments>{'<article class=comment>So true, thank you!</article>' * 9}</div>",
+    ]
+    assert [text_density.main_text(page) for page in pages] == [text] * len(pages)
+
+
 def test_url_blocks_reach_aliases_but_not_explicit_allows(spark):
     page = '<link href="{}" rel="canonical">'.format
     rows = [
