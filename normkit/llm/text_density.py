@@ -5,8 +5,10 @@ notices, adverts, forms, scripts, reader comments) are cut off by tag, role or c
 hold the article itself or most of the text, as a form around a whole page does. For every remaining
 node the density is its characters outside links per tag, and its density sum adds up the densities of
 its children: the node with the greatest sum holds most of the text-rich blocks. From there the choice
-climbs towards the body while the parent is at least as dense as the body itself, so
-that the article's heading and short paragraphs come along. The chosen subtree's whole text is kept.
+climbs towards the body while the parent is at least as dense as the body itself, so that the article's
+heading and short paragraphs come along. Above that point an article's other sections still lie beside
+the path to the body: subtrees there are kept if they reach the lowest density on the path, and thinner
+ones too unless they are mostly links.
 
 Defined results: a null, empty or tag-only page has an empty text; a page cut off in the middle is
 read as far as it goes; repeated rows give equal texts; an empty table stays empty.
@@ -14,6 +16,7 @@ read as far as it goes; repeated rows give equal texts; an empty table stays emp
 
 from __future__ import annotations
 
+import itertools
 import re
 from html.parser import HTMLParser
 
@@ -168,6 +171,7 @@ def _spare(root: Node, marks: list[Node]) -> None:
 
 
 def _choose(root: Node) -> Node:
+    """Top of the main text; what does not belong to it below is cut off."""
     nodes = _in_order(root)
     for node in reversed(nodes):
         node.chars += node.own_chars()
@@ -184,7 +188,15 @@ def _choose(root: Node) -> Node:
     body = next((node for node in nodes if node.tag == "body"), root)
     while best.parent and best is not body and (best.tag in INLINE or best.parent.density() >= body.density()):
         best = best.parent
-    return best
+    path = [best]
+    while path[-1].parent and path[-1] is not body:
+        path.append(path[-1].parent)
+    least = min(node.density() for node in path)
+    for below, node in itertools.pairwise(path):
+        for child in node.children:
+            if isinstance(child, Node) and child is not below and child.density() < least and 2 * child.links > child.chars:
+                child.cut = True
+    return path[-1]
 
 
 def main_text(html: str | None) -> str:

@@ -30,6 +30,13 @@ def test_main_text_survives_frames_around_it():
     assert [text_density.main_text(page) for page in pages] == [text] * len(pages)
 
 
+def test_main_text_keeps_all_sections_beside_a_dense_block():
+    first, second = (f"<section>{f'<p>{letter * 100}</p>' * 10}</section>" for letter in "ab")
+    links = "<div><a>Home</a><a>News</a></div>"
+    page = f"<body><article><h1>{'h' * 50}</h1>{first}<p>Short.</p>{second}</article><div>{'d' * 600}</div>{links}"
+    assert text_density.main_text(page).split() == ["h" * 50, *["a" * 100] * 10, "Short.", *["b" * 100] * 10, "d" * 600]
+
+
 def test_url_blocks_reach_aliases_but_not_explicit_allows(spark):
     page = '<link href="{}" rel="canonical">'.format
     rows = [
