@@ -102,7 +102,8 @@ def balanced_copies(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id",
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rates = targets.select(F.col("source").alias("_source"), rate.alias("rate"), "n_docs")
     open_ = units.join(rates, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "id", "source", "size", "n_docs", F.floor("rate").alias("whole"),
+        "id", "source", "size", "n_docs",
+        F.when(F.col("size") > 0, F.floor("rate")).otherwise(0).alias("whole"),
         F.when(F.col("size") > 0, F.col("rate") - F.floor("rate")).otherwise(0.0).alias("chance"),
     )
     most = targets.agg(F.max("n_docs")).first()[0] or 0
