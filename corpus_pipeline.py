@@ -1,6 +1,9 @@
 """Raw documents to training tokens: quality rules, line and near-duplicate removal, mixing, encoding.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
+
+Defined results: a document without an id gets one made from its content, above all usual ids; exact
+repeats of a row are one document.
 """
 
 from __future__ import annotations
@@ -15,9 +18,15 @@ from normkit.llm.stored import stored
 from normkit.sources.tables import read_table
 
 
+def with_ids(docs: DataFrame) -> DataFrame:
+    """Documents with an id each; one that is made has its second highest bit set."""
+    made = F.xxhash64(*docs.columns).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    return docs.withColumn("doc_id", F.coalesce("doc_id", made))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the word rules and the compression bands."""
-    return compression_rules.judge(docs).filter("kept").select(docs.columns)
+    return compression_rules.judge(with_ids(docs)).filter("kept").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,15 +37,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the lowest id of each group of near duplicates."""
-    groups = ngram_join.jaccard_components(docs)
-    return docs.join(groups.filter("doc = component").select(F.col("doc").alias("doc_id")), "doc_id", "left_semi")
+    docs = with_ids(docs)
+    lowest = ngram_join.jaccard_components(docs).filter("doc = component")
+    ids = stored(lowest.groupBy(F.col("doc").alias("doc_id")).agg(F.count("*").alias("rows")), "kept-ids")
+    kept = docs.join(ids, "doc_id", "left_semi")
+    return kept if ids.filter("rows > 1").isEmpty() else kept.distinct()  # comparing whole rows shuffles all texts
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
+    docs = with_ids(docs)
     sizes = stored(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "sizes")
-    taken = mixing.mix(sizes).filter("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "copies")))
-    return docs.join(taken.select("doc_id"), "doc_id").select(docs.columns)
+    taken = mixing.mix(sizes).filter("copies > 0")
+    taken = taken.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "copies").distinct()
+    mixed = docs.join(taken, (F.col("doc_id") == F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")))
+    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

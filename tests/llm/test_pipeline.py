@@ -36,3 +36,13 @@ def test_exact_copies_leave_no_empty_documents(through):
     kept = through(copies + others)
     assert [row.doc_id for row in kept if row.source == "a"] == [0, 0, 0]
     assert all(row.text for row in kept)
+
+
+def test_repeated_rows_count_once_and_rows_without_id_stay(spark, through):
+    texts = [prose(n) for n in range(12)]
+    rows = [(n if n < 9 else None, text, "a") for n, text in enumerate(texts)]
+    kept = through([*rows, rows[3], rows[10]])  # a single source is taken once
+    assert sorted(row.text for row in kept) == sorted(texts)
+    assert len({row.doc_id for row in kept} - {None}) == 12
+    docs = spark.createDataFrame([(n, text, "en", None, len(text)) for n, text, _ in [*rows, rows[3]]], SCHEMA)
+    assert corpus_pipeline.mix_sources(spark, docs, "").count() == 13
