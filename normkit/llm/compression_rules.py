@@ -1,9 +1,10 @@
 """Quality rules: word statistics and zstandard compression bands over whole texts.
 
 Repetitive text compresses far better than prose, and random strings hardly compress. Each document
-is compressed whole and in fixed chunks; the ratio (compressed over raw bytes) must lie in a band
-that depends on the length, because short texts compress worse. A document also fails if most of its
-chunks leave the chunk band, which finds text that is junk inside but unlike from chunk to chunk.
+is compressed whole and in chunks, of which the last may be shorter; the ratio (compressed over raw
+bytes) must lie in a band that depends on the length, because short texts compress worse. A document
+also fails if chunks with more than half of its bytes leave their bands, which finds text that is junk
+inside but unlike from chunk to chunk.
 
 Defined results: a null or empty text has no words and fails; repeated rows get the same verdict; an
 empty table stays empty; the added columns replace input columns of the same names.
@@ -24,7 +25,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 #: bytes weigh too much for an upper limit; random base64 text stays at 0.75 and more.
 BANDS = ((0, 0.20, float("inf")), (300, 0.30, 0.90), (1000, 0.28, 0.74), (10000, 0.25, 0.72))
 CHUNK_BYTES = 4096
-CHUNK_BAND = (0.22, 0.74)
+CHUNK_BANDS = ((0, 0.20, float("inf")), (300, 0.22, 0.90), (1000, 0.22, 0.74))
 
 _WORDS = re.compile("[^\x20\x09-\x0d]+").findall
 _FIELDS = {
@@ -54,14 +55,19 @@ def duplicate_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
+def _is_bad(chunk: bytes, compress) -> bool:
+    low, high = next(band[1:] for band in reversed(CHUNK_BANDS) if len(chunk) >= band[0])
+    return not low <= len(compress(chunk)) / len(chunk) <= high
+
+
 def measure(text: str | None, compress) -> tuple:
     text = text or ""
     words, raw = _WORDS(text), text.encode()
-    chunks = [raw[at : at + CHUNK_BYTES] for at in range(0, len(raw) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    bad = sum(not CHUNK_BAND[0] <= len(compress(chunk)) / CHUNK_BYTES <= CHUNK_BAND[1] for chunk in chunks)
+    chunks = [raw[at : at + CHUNK_BYTES] for at in range(0, len(raw), CHUNK_BYTES)]
+    bad = sum(len(chunk) for chunk in chunks if _is_bad(chunk, compress))
     return (
         len(words), sum(map(len, words)), sum(map(text.count, "#*$%&|<>")), duplicate_lines(text),
-        repeated_words(words), len(compress(raw)) / max(1, len(raw)), bad / max(1, len(chunks)),
+        repeated_words(words), len(compress(raw)) / max(1, len(raw)), bad / max(1, len(raw)),
     )
 
 

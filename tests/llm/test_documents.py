@@ -55,6 +55,14 @@ def test_compression_bands_reject_repeats_and_noise_only(spark):
     assert compression_rules.repeated_words("a b c x a b c".split()) == 6
 
 
+def test_junk_after_the_last_full_chunk_counts(spark):
+    noise = base64.b64encode(random.Random(3).randbytes(6000)).decode()
+    text = prose(7, 900)[:4096] + noise[: 12000 - 4096]
+    row = compression_rules.judge(spark.createDataFrame([(text,)], "text string")).first()
+    assert not row.base_failed and row.whole_ratio < 0.72
+    assert row.bad_chunk_share == 7904 / 12000 and not row.kept
+
+
 def test_lines_stay_in_their_first_document_only(docs):
     space, owner = "\x20\t\n\x0b\x0c\r", {}
     lines = {n: (text or "").split("\n") for n, text in enumerate(TEXTS)}
