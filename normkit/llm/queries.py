@@ -19,10 +19,12 @@ from normkit.llm import (
     mixing,
     ngram_join,
     text_density,
+    token_files,
     url_filter,
     weak_labels,
 )
 from normkit.llm.stored import stored
+from normkit.session import scratch_path
 from normkit.sources.tables import read_table
 
 #: Verdict, host and path of the standing rules.
@@ -101,3 +103,19 @@ def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score and verdict of each document, learned from weak labels."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return weak_labels.score_quality(docs).drop("text")
+
+
+def write_document_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None, end_id: int = 1, out_dir: str | None = None
+) -> DataFrame:
+    """Write every document's token ids to binary files and report what the files hold."""
+    tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(tokenizer_path, encoding="utf-8") as file:
+        model = file.read()
+    docs = read_table(spark, data_dir, "documents")
+    packed = stored(token_files.pack_documents(docs, model, end_id), "packed-tokens")
+    n_words = packed.agg(F.sum(F.octet_length("words") / 8)).first()[0] or 0
+    out_dir = out_dir or scratch_path(spark, "token-files")
+    token_files.write_token_files(packed, out_dir, int(n_words // token_files.FILE_WORDS) + 1)
+    read = token_files.read_token_files(spark, out_dir)
+    return read.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
