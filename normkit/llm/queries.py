@@ -18,6 +18,7 @@ from normkit.llm import (
     line_dedup,
     mixing,
     ngram_join,
+    phrases,
     text_density,
     token_files,
     url_filter,
@@ -119,3 +120,8 @@ def write_document_tokens(
     token_files.write_token_files(packed, out_dir, int(n_words // token_files.FILE_WORDS) + 1)
     read = token_files.read_token_files(spark, out_dir)
     return read.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of each language in the documents."""
+    return phrases.mine_phrases(read_table(spark, data_dir, "documents"))
