@@ -15,6 +15,7 @@ from normkit.llm import (
     byte_bpe,
     compression_rules,
     embedding_dedup,
+    hard_negatives,
     line_dedup,
     mixing,
     ngram_join,
@@ -125,3 +126,12 @@ def write_document_tokens(
 def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strongest collocations of each language in the documents."""
     return phrases.mine_phrases(read_table(spark, data_dir, "documents"))
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector; every seventh one stands in for a wrongly labelled row."""
+    rows = read_table(spark, data_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.when(~F.isnan(x), F.floor(x.cast("double") * 256)))
+    vectors = rows.select(F.col("vec_id").alias("id"), label.alias("label"), whole.alias("vector"))
+    return hard_negatives.mine_hard_negatives(vectors, F.col("id") % 50 == 0)
