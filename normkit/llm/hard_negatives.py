@@ -122,9 +122,11 @@ def search(cells: Cells, queries: DataFrame, k: int, same: bool) -> DataFrame:
     def others(counts: dict[int, int]) -> Column:
         return F.explode(F.filter(F.sequence(F.lit(0), number(counts)), lambda n: n < number(counts)))
 
-    block, group = F.pmod(F.xxhash64("id"), number(cells.blocks)), F.pmod(F.xxhash64("id"), number(groups))
-    rows = cells.rows.filter(number(groups) > 0).select("id", "label", "vector", "cell", block.alias("block"), others(groups).alias("group"))
-    asked = sent.select("id", "label", "vector", "lows", "highs", "cell", group.alias("group"), others(cells.blocks).alias("block"))
+    def own(counts: dict[int, int]) -> Column:
+        return F.pmod(F.xxhash64("id"), number(counts)).cast("int")  # both sides must hash alike
+
+    rows = cells.rows.filter(number(groups) > 0).select("id", "label", "vector", "cell", own(cells.blocks).alias("block"), others(groups).alias("group"))
+    asked = sent.select("id", "label", "vector", "lows", "highs", "cell", own(groups).alias("group"), others(cells.blocks).alias("block"))
     task = ["cell", "block", "group"]
     found = rows.groupBy(*task).cogroup(asked.groupBy(*task)).applyInPandas(searched, "query bigint, window int, found bigint, score bigint")
     place = F.row_number().over(Window.partitionBy("query", "window").orderBy(F.desc("score"), "found"))

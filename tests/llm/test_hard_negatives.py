@@ -30,6 +30,7 @@ def test_small_blocks(spark, monkeypatch, spread):
     for name, value in {"CELL_ROWS": 150, "BLOCK_ROWS": 90, "BLOCK_ANCHORS": 20, "SAMPLE_ROWS": 100}.items():
         monkeypatch.setattr(hard_negatives, name, value)
     monkeypatch.setattr(hyperplane_tree, "LEAF_ROWS", 16)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that groups really lie apart
     rng = np.random.default_rng(spread)
     centres = rng.integers(-40, 40, (12, 6))
     rows = [(n, int(rng.integers(4)), (centres[n % 12] + rng.integers(-spread, spread + 1, 6)).tolist()) for n in range(700)]
@@ -40,6 +41,7 @@ def test_small_blocks(spark, monkeypatch, spread):
     assert len(found) == len(set(found)) and found
     assert set(map(tuple, found)) == mine_plainly(rows, lambda one: one % 10 == 0)
     assert hard_negatives.mine_hard_negatives(vectors.limit(0), F.col("id") % 10 == 0).count() == 0
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
