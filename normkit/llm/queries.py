@@ -115,10 +115,9 @@ def write_document_tokens(
     with open(tokenizer_path, encoding="utf-8") as file:
         model = file.read()
     docs = read_table(spark, data_dir, "documents")
-    packed = stored(token_files.pack_documents(docs, model, end_id), "packed-tokens")
-    n_words = packed.agg(F.sum(F.octet_length("words") / 8)).first()[0] or 0
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     out_dir = out_dir or scratch_path(spark, "token-files")
-    token_files.write_token_files(packed, out_dir, int(n_words // token_files.FILE_WORDS) + 1)
+    token_files.write_token_files(docs, out_dir, model, end_id, n_tasks=size // token_files.TASK_BYTES + 1)
     read = token_files.read_token_files(spark, out_dir)
     return read.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 

@@ -1,9 +1,8 @@
 """Token ids of whole documents in binary files of Simple-8b words.
 
-Documents are encoded where they are read; each one's ids become blocks of words of their own
-(:mod:`normkit.llm.simple8b`), so that the files are made by joining bytes. Documents are then dealt to
-tasks by ranges of their id, and each task writes its range in ascending order, a new file after
-``file_words`` words. A file holds
+Documents are dealt to tasks by ranges of their id. Each task encodes its range in ascending order, turns
+every document's ids into blocks of Simple-8b words (:mod:`normkit.llm.simple8b`), and begins a new file
+after ``file_words`` words. A file holds
 
 * the words of all its documents, 8 bytes each, little-endian as everything else;
 * the index: for each document 1 or 0 (it has an id or none), its id, its number of token ids; then the
@@ -19,9 +18,10 @@ repeated rows are all written; an empty table gives an index without files. Othe
 
 from __future__ import annotations
 
-import re
 import uuid
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -35,35 +35,51 @@ from normkit.llm import simple8b
 #: Token ids in a block: what a reader must decode at least.
 BLOCK_IDS = 1024
 FILE_WORDS = 4_000_000
+#: Bytes of text for each writing task.
+TASK_BYTES = 32_000_000
 _MAGIC = int.from_bytes(b"TOKENS8B", "little")
-_MEMO_WORDS = 400_000
+_MEMO_WORDS = 250_000
 _READ_IDS = 1_000_000
 #: Marks that may be cut off behind a letter or digit, because the split pattern ends a piece there.
 _MARKS = ".,;:!?#$%&*()"
-_PLAIN = re.compile("[a-z]+").fullmatch
+#: Byte-level vocabularies write the bytes that are no visible signs as the letters from U+0100 on.
+_HIDDEN = [byte for byte in range(256) if not (33 <= byte <= 126 or 161 <= byte <= 255 and byte != 173)]
+_BYTE_SIGNS = {byte: 256 + n for n, byte in enumerate(_HIDDEN)}
 
 
 class WordTokens(dict):
-    """Word to packed 32-bit ids, for tokenizers that drop white space and encode each word alone."""
+    """Word to packed 32-bit ids, for tokenizers that drop white space and encode each word alone.
+
+    Words are split at letters, so a word of letters alone goes straight to the merges, and marks behind
+    one are encoded on their own. When the memory is full, words not met since it was last full are dropped.
+    """
 
     def __init__(self, model: str):
         super().__init__({"": b""})
-        self.tokenizer = Tokenizer.from_str(model)
-        self.bare = self.tokenizer.model
+        self.tokenizer, self.older = Tokenizer.from_str(model), {}
+        self.merge = self.tokenizer.model.tokenize
 
     def __missing__(self, word: str) -> bytes:
+        packed = self.older.get(word)
+        if packed is None:
+            packed = self._encode(word)
         if len(self) >= _MEMO_WORDS:
+            self.older = dict(self)
             self.clear()
             self[""] = b""
-        core = word.rstrip(_MARKS)
-        if _PLAIN(core):  # nothing to normalise or to split
-            ids = [token.id for token in self.bare.tokenize(core)]
-            packed = np.array(ids, "<u4").tobytes() + (self[word[len(core) :]] if core != word else b"")
-        else:
-            packed = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = packed
         return packed
 
+    def _encode(self, word: str) -> bytes:
+        core = word.rstrip(_MARKS)
+        small = core if core.islower() else "".join(letter.lower() for letter in core)
+        if not (core.isalpha() and small.isalpha() and is_normalized("NFC", core)):
+            return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if small != word:
+            return self[small] + self[word[len(core) :]]
+        signs = word.encode().decode("latin-1").translate(_BYTE_SIGNS)
+        return array("I", [token.id for token in self.merge(signs)]).tobytes()
+
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
@@ -79,33 +95,18 @@ def _tokens(model: str) -> WordTokens:
     return _on_worker[model]
 
 
-def pack_documents(docs: DataFrame, model: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc, n_tokens, n_words, words`` of each document; ``n_words`` and ``words`` are packed binary."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = _tokens(shared.value).encode, np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
-                texts = [encode(text.as_py()) + end for text in part.column("text")]
-                sizes = np.array([len(ids) // 4 for ids in texts])
-                blocks = -(-sizes // BLOCK_IDS)
-                last = np.cumsum(blocks)
-                ends = np.full(last[-1], BLOCK_IDS)
-                ends[last - 1] = sizes - (blocks - 1) * BLOCK_IDS
-                words, n_words = simple8b.encode(np.frombuffer(b"".join(texts), "<u4"), np.cumsum(ends))
-                stops, data, counts = np.cumsum(n_words)[last - 1] * 8, words.tobytes(), n_words.astype("<u8").tobytes()
-                cuts = zip([0, *stops[:-1]], stops, strict=True)
-                spans = zip([0, *(last[:-1] * 8)], last * 8, strict=True)
-                yield pa.record_batch(
-                    [part.column("doc"), pa.array(sizes), pa.array([counts[a:b] for a, b in spans], pa.binary()),
-                     pa.array([data[a:b] for a, b in cuts], pa.binary())],
-                    ["doc", "n_tokens", "n_words", "words"],
-                )
-
-    texts = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(packed, "doc bigint, n_tokens bigint, n_words binary, words binary")
+def _pack(texts: list[bytes]) -> Iterator[tuple[int, bytes, bytes]]:
+    """Number of token ids, words in each block, and the words of each text; every text has an id at least."""
+    sizes = np.array([len(ids) // 4 for ids in texts])
+    blocks = -(-sizes // BLOCK_IDS)
+    last = np.cumsum(blocks)
+    ends = np.full(last[-1], BLOCK_IDS)
+    ends[last - 1] = sizes - (blocks - 1) * BLOCK_IDS
+    words, n_words = simple8b.encode(np.frombuffer(b"".join(texts), "<u4"), np.cumsum(ends))
+    data, counts, at, start = words.tobytes(), n_words.astype("<u8").tobytes(), 0, 0
+    for size, end, stop in zip(sizes.tolist(), (8 * last).tolist(), (8 * np.cumsum(n_words)[last - 1]).tolist(), strict=True):
+        yield size, counts[at:end], data[start:stop]
+        at, start = end, stop
 
 
 class _TokenFile:
@@ -130,28 +131,35 @@ class _TokenFile:
         return self.name, len(self.rows), int(table[2].sum())
 
 
-def write_token_files(packed: DataFrame, folder: str, n_tasks: int, file_words: int = FILE_WORDS) -> None:
-    """Write the documents of :func:`pack_documents` to a new ``folder`` in ascending order of their id.
-
-    Store ``packed`` first: cutting the ranges reads it once more.
-    """
+def write_token_files(
+    docs: DataFrame, folder: str, model: str, end_id: int, n_tasks: int, file_words: int = FILE_WORDS,
+    id_col: str = "doc_id", text_col: str = "text",
+) -> None:
+    """Encode documents with a tokenizer (``model`` is its JSON text), put ``end_id`` behind each, and write
+    them to a new ``folder`` in ascending order of their id."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, end = _tokens(shared.value).encode, array("I", [end_id]).tobytes()
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path)
-        file, number = None, 0
+        file, number, part = None, 0, 0
         for batch in batches:
-            for part, *document in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                file = file or _TokenFile(store, path)
-                file.add(*document)
-                if file.n_words >= file_words:
-                    yield _index_row(part, number, *file.close())
-                    file, number = None, number + 1
+            for start in range(0, len(batch), 500):
+                rows = batch.slice(start, 500)
+                part, docs = rows.column(0)[0].as_py(), rows.column(1).to_pylist()
+                for doc, packed in zip(docs, _pack([encode(text.as_py()) + end for text in rows.column(2)]), strict=True):
+                    file = file or _TokenFile(store, path)
+                    file.add(doc, *packed)
+                    if file.n_words >= file_words:
+                        yield _index_row(part, number, *file.close())
+                        file, number = None, number + 1
         if file:
             yield _index_row(part, number, *file.close())
 
-    ordered = packed.repartitionByRange(n_tasks, "doc").sortWithinPartitions("doc", "n_tokens", "words")
-    rows = ordered.select(F.spark_partition_id().alias("part"), "doc", "n_tokens", "n_words", "words")
+    texts = docs.select(F.col(id_col).cast("bigint").alias("doc"), F.col(text_col).alias("text"))
+    ordered = texts.repartitionByRange(n_tasks, "doc").sortWithinPartitions("doc", "text")
+    rows = ordered.select(F.spark_partition_id().alias("part"), "doc", "text")
     rows.mapInArrow(written, "part int, number int, file string, n_docs bigint, n_ids bigint").write.parquet(f"{folder}/index")
 
 

@@ -16,6 +16,7 @@ from normkit.session import scratch_path
 TEXTS = [
     None, "", " \n ", "Plain words, and MORE words.", "it's 'S'. don't'.", "a b\x1cc d", "Café İstanbul ΣΑΣ ß", "x1y2 3.14 %$#. (ok)*",
     "<|endoftext|> and<|startoftext|>", "漢字かな👩‍👩‍👧", "word " * 5000, "z" * 3000, "same", "same", "…'re' ;'re", "tail\r\n\ttabs\vand\f",
+    "ΣΑΣ. İİ, ǅ Ǆ!! e\u0301té É\u0301 ŉ ﬁn ª º Ⅷ ½x x² ªb, 've. ʼn Ω Å",
 ]
 
 
@@ -40,7 +41,7 @@ def test_files_hold_the_library_s_ids_in_order(spark, file_words):
     rows = [(-n if n % 4 else None, text, "own") for n, text in enumerate(TEXTS)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, words string").repartition(5)
     folder = scratch_path(spark, "tokens")
-    token_files.write_token_files(token_files.pack_documents(docs, model, 1), folder, 3, file_words)
+    token_files.write_token_files(docs, folder, model, 1, 3, file_words)
     read = sorted(token_files.read_token_files(spark, folder).collect(), key=lambda row: row.start)
     known = Tokenizer.from_str(model)
     expected = [(one, [*known.encode(text or "", add_special_tokens=False).ids, 1]) for one, text, _ in rows]
@@ -54,7 +55,7 @@ def test_files_hold_the_library_s_ids_in_order(spark, file_words):
 
 def test_empty_table(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        packed = token_files.pack_documents(spark.createDataFrame([], "doc_id bigint, text string"), file.read(), 1)
+        model = file.read()
     folder = scratch_path(spark, "tokens")
-    token_files.write_token_files(packed, folder, 1)
+    token_files.write_token_files(spark.createDataFrame([], "doc_id bigint, text string"), folder, model, 1, 1)
     assert token_files.read_token_files(spark, folder).collect() == []
