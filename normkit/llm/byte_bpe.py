@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 #: Split pattern that belongs to the public byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MEMO_WORDS = 400_000
+_MEMO_WORDS = 250_000
 _MEMO_CHARS = 48
 
 
@@ -92,21 +92,27 @@ def _merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class Vocabulary(dict):
-    """Word to packed ids, filled as words are met; at most ``_MEMO_WORDS`` words are remembered."""
+    """Word to packed ids, filled as words are met.
+
+    When ``_MEMO_WORDS`` words are held, those not met since the last such moment are forgotten.
+    """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         super().__init__()
-        self.ranks = ranks
+        self.ranks, self.older = ranks, {}
         self.pieces = [b""] * (max(ranks.values(), default=-1) + 1)
         for piece, rank in ranks.items():
             self.pieces[rank] = piece
         self.split = regex.compile(pattern).findall
 
     def __missing__(self, word: str) -> bytes:
-        ids = merge_word(word.encode(), self.ranks)
-        packed = struct.pack(f"<{len(ids)}I", *ids)
+        packed = self.older.get(word)
+        if packed is None:
+            ids = merge_word(word.encode(), self.ranks)
+            packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(word) <= _MEMO_CHARS:
             if len(self) >= _MEMO_WORDS:
+                self.older = dict(self)
                 self.clear()
             self[word] = packed
         return packed
@@ -152,3 +158,19 @@ def decode(tokens: DataFrame, vocabulary: Broadcast, ids_col: str = "token_ids")
         return pa.array([decode_ids(packed.as_py()) for packed in ids], pa.binary())
 
     return tokens.withColumn("decoded", bytes_of(F.col(ids_col)))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Broadcast, text_col: str = "text") -> DataFrame:
+    """Add ``token_ids, n_tokens, decoded`` in one pass: :func:`decode` after :func:`encode` would encode twice,
+    because Spark evaluates nested functions together and each one anew."""
+
+    @F.arrow_udf("token_ids binary, decoded binary")
+    def both(texts: pa.Array) -> pa.Array:
+        words = _on_worker(vocabulary)
+        ids = [words.encode(text.as_py()) for text in texts]
+        columns = [pa.array(column, pa.binary()) for column in (ids, map(words.decode, ids))]
+        return pa.StructArray.from_arrays(columns, ["token_ids", "decoded"])
+
+    made = docs.withColumn("_coded", both(F.col(text_col)))
+    size = (F.octet_length("_coded.token_ids") / 4).cast("bigint")
+    return made.withColumns({"token_ids": F.col("_coded.token_ids"), "n_tokens": size, "decoded": F.col("_coded.decoded")}).drop("_coded")

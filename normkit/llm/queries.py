@@ -43,7 +43,7 @@ def encode_documents(spark: SparkSession, data_dir: str, ranks_path: str | None
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     vocabulary = byte_bpe.share_vocabulary(spark, ranks_path)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary)
+    decoded = byte_bpe.encode_and_decode(docs, vocabulary)
     return decoded.select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )

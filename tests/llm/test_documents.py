@@ -39,12 +39,20 @@ def test_bpe_equals_tiktoken_and_decodes_to_the_text(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     known = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.load_ranks(path), special_tokens={})
     shared = byte_bpe.share_vocabulary(spark, path)
-    for row in byte_bpe.decode(byte_bpe.encode(docs, shared), shared).collect():
+    in_steps = byte_bpe.decode(byte_bpe.encode(docs, shared), shared)
+    for row in in_steps.collect() + byte_bpe.encode_and_decode(docs, shared).select(in_steps.columns).collect():
         ids = known.encode_ordinary(row.text or "")
         assert (row.n_tokens, bytes(row.token_ids)) == (len(ids), struct.pack(f"<{len(ids)}I", *ids))
         assert bytes(row.decoded).decode() == (row.text or "")
 
 
+def test_bpe_encodes_each_text_once(spark, docs):
+    shared = byte_bpe.share_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    plan = byte_bpe.encode_and_decode(docs, shared)._jdf.queryExecution().executedPlan().toString()
+    (calls,) = (line for line in plan.splitlines() if "ArrowEvalPython" in line)
+    assert calls.count("both(text") == 1
+
+
 def test_compression_bands_reject_repeats_and_noise_only(spark):
     rng = random.Random(5)
     noise = " ".join(base64.b64encode(rng.randbytes(60)).decode() for _ in range(90))
