@@ -89,11 +89,11 @@ def dedup_lines(
         runs.add(keyed.filter(F.col("batch") == n))
     owners = reduce(DataFrame.unionAll, runs.all())
     copies = keyed.join(owners, _KEY).filter("doc <> owner")
-    dropped = copies.groupBy("doc").agg(F.collect_set("line_no").alias("_dropped"))
-    joined = texts.join(dropped, F.col(id_col) == F.col("doc"), "left").drop("doc")
+    dropped = copies.groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("line_no").alias("_dropped"))
+    joined = texts.join(dropped, F.col(id_col) == F.col("_doc"), "left").drop("_doc")
     return (
         joined.withColumn("n_lines", F.size(F.split(text_col, "\n", -1)).cast("bigint"))
-        .withColumn("n_dropped", F.coalesce(F.size("_dropped"), F.lit(0)).cast("bigint"))
+        .withColumn("n_dropped", F.when(F.col("_dropped").isNull(), 0).otherwise(F.size("_dropped")).cast("bigint"))
         .withColumn(text_col, _without(F.col(text_col), F.col("_dropped")))
         .drop("_dropped")
     )
