@@ -3,7 +3,7 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder.
 
 Defined results: a document without an id gets one made from its content, above all usual ids; exact
-repeats of a row are one document.
+repeats of a row are one document; other columns pass unchanged, whatever their names.
 """
 
 from __future__ import annotations
@@ -24,15 +24,31 @@ def with_ids(docs: DataFrame) -> DataFrame:
     return docs.withColumn("doc_id", F.coalesce("doc_id", made))
 
 
+def _own(docs: DataFrame) -> DataFrame:
+    """Id and text, with all other columns put away where no operator's column meets them."""
+    rest = [F.col(name) for name in docs.columns if name not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *rest).alias("_own"))
+
+
+def _back(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*(F.col(name if name in ("doc_id", "text") else f"_own.`{name}`") for name in columns))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the word rules and the compression bands."""
-    return compression_rules.judge(with_ids(docs)).filter("kept").select(docs.columns)
+    return _back(compression_rules.judge(_own(with_ids(docs))).filter("kept"), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that an earlier document holds; ``n_chars`` follows the text."""
-    lines = line_dedup.dedup_lines(docs)
-    return lines.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    """Documents without lines that an earlier document holds; ``n_chars`` follows the text.
+
+    A document that loses most of its lines and falls below the quality rules' length was a copy but for a
+    few lines, and goes.
+    """
+    lines = line_dedup.dedup_lines(_own(docs))
+    rest = (2 * F.col("n_dropped") > F.col("n_lines")) & (mixing.word_count(F.col("text")) < compression_rules.LEAST_WORDS)
+    kept = _back(lines.filter(~rest), docs.columns)
+    return kept.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns) if "n_chars" in docs.columns else kept
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +65,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     docs = with_ids(docs)
     sizes = stored(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "sizes")
     taken = mixing.mix(sizes).filter("copies > 0")
-    taken = taken.select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "copies").distinct()
-    mixed = docs.join(taken, (F.col("doc_id") == F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")))
-    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    taken = taken.select(*(F.col(name).alias(f"_{name}") for name in ("doc_id", "source", "copies"))).distinct()
+    mixed = docs.join(taken, (F.col("doc_id") == F.col("_doc_id")) & F.col("source").eqNullSafe(F.col("_source")))
+    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

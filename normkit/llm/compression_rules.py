@@ -25,6 +25,8 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 #: bytes weigh too much for an upper limit; random base64 text stays at 0.75 and more.
 BANDS = ((0, 0.20, float("inf")), (300, 0.30, 0.90), (1000, 0.28, 0.74), (10000, 0.25, 0.72))
 CHUNK_BYTES = 4096
+#: Shorter texts are rejected.
+LEAST_WORDS = 50
 CHUNK_BANDS = ((0, 0.20, float("inf")), (300, 0.22, 0.90), (1000, 0.22, 0.74))
 
 _WORDS = re.compile("[^\x20\x09-\x0d]+").findall
@@ -89,5 +91,5 @@ def judge(docs: DataFrame, text_col: str = "text") -> DataFrame:
     measured = docs.withColumn("_measured", _measured(F.col(text_col)))
     judged = measured.withColumns({name: F.col(f"_measured.{name}") for name in _FIELDS}).drop("_measured")
     return judged.withColumn(
-        "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+        "base_failed", (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     ).withColumn("kept", ~F.col("base_failed") & fits & (F.col("bad_chunk_share") <= 0.5))

@@ -46,3 +46,19 @@ def test_repeated_rows_count_once_and_rows_without_id_stay(spark, through):
     assert len({row.doc_id for row in kept} - {None}) == 12
     docs = spark.createDataFrame([(n, text, "en", None, len(text)) for n, text, _ in [*rows, rows[3]]], SCHEMA)
     assert corpus_pipeline.mix_sources(spark, docs, "").count() == 13
+
+
+def test_a_copy_with_one_new_line_leaves_no_fragment(through):
+    lines = [" ".join(prose(n).split()[:30]) for n in range(12)]
+    kept = through([(1, "\n".join(lines[:10]), "a"), (2, "\n".join([*lines[:9], lines[10]]), "a"), (3, prose(50), "a")])
+    assert sorted(row.doc_id for row in kept) == [1, 3]
+
+
+def test_own_columns_pass_unchanged_and_empty_tables_stay_empty(spark):
+    names = ["n_words", "kept", "copies", "doc", "size", "n_lines", "component", "col", "_dropped", "rows"]
+    rows = [(n, prose(n), "a", *(f"{name}-{n}" for name in names)) for n in range(8)]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id bigint", "text string", "source string", *(f"`{name}` string" for name in names)]))
+    for wanted, given in ((rows, docs), ([], docs.limit(0))):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            given = stage(spark, given, "")
+        assert sorted(map(tuple, given.collect())) == sorted(wanted)
