@@ -38,13 +38,15 @@ FILE_WORDS = 4_000_000
 #: Bytes of text for each writing task.
 TASK_BYTES = 32_000_000
 _MAGIC = int.from_bytes(b"TOKENS8B", "little")
-_MEMO_WORDS = 250_000
+_MEMO_WORDS = 500_000
 _READ_IDS = 1_000_000
 #: Marks that may be cut off behind a letter or digit, because the split pattern ends a piece there.
 _MARKS = ".,;:!?#$%&*()"
+#: The only letter whose lower case is not letters alone.
+_DOTTED = "\u0130"
 #: Byte-level vocabularies write the bytes that are no visible signs as the letters from U+0100 on.
 _HIDDEN = [byte for byte in range(256) if not (33 <= byte <= 126 or 161 <= byte <= 255 and byte != 173)]
-_BYTE_SIGNS = {byte: 256 + n for n, byte in enumerate(_HIDDEN)}
+_SIGNS = [chr(256 + _HIDDEN.index(byte)) if byte in _HIDDEN else chr(byte) for byte in range(256)]
 
 
 class WordTokens(dict):
@@ -71,13 +73,20 @@ class WordTokens(dict):
         return packed
 
     def _encode(self, word: str) -> bytes:
-        core = word.rstrip(_MARKS)
-        small = core if core.islower() else "".join(letter.lower() for letter in core)
-        if not (core.isalpha() and small.isalpha() and is_normalized("NFC", core)):
-            return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        if small != word:
-            return self[small] + self[word[len(core) :]]
-        signs = word.encode().decode("latin-1").translate(_BYTE_SIGNS)
+        letters = word.isalpha()
+        if not letters:
+            core = word.rstrip(_MARKS)
+            if core and core != word and core[-1].isalnum() and core[-1] != _DOTTED:
+                return self[core] + self[word[len(core) :]]
+        elif word.isascii():
+            small = word.lower()
+            return self[small] if small != word else self._merged(word)
+        elif _DOTTED not in word and is_normalized("NFC", word):
+            small = "".join([letter.lower() for letter in word])
+            return self[small] if small != word else self._merged("".join([_SIGNS[byte] for byte in word.encode()]))
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def _merged(self, signs: str) -> bytes:
         return array("I", [token.id for token in self.merge(signs)]).tobytes()
 
     def encode(self, text: str | None) -> bytes:
