@@ -82,26 +82,55 @@ def fact_order_detail(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def build_sales_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build, check and write the six tables (and the quarantined lines) to ``out_dir``.
+    """Build, check and publish the six tables (and the quarantined lines) in ``out_dir``.
 
     Constraints are checked on the checkpointed tables before anything is written; a violation
-    raises and publishes nothing. Each table is a whole overwrite, so a rerun or a restart after
-    a stop leaves the same files.
+    raises and publishes nothing. The tables change together: a rerun replaces them all, and a stop
+    before its end leaves those of the run before.
     """
-    from normkit.operators.publish import row_counts
+    from normkit.operators.publish import table_counts
 
-    return row_counts(spark, _publish_model(_model(spark, data_dir), out_dir or scratch_path(spark, "sales-model")))
+    written = publish_sheet_lines(spark, _lines(spark, data_dir), out_dir or scratch_path(spark, "sales-model"))
+    return table_counts({name: written[name] for name in sm.TABLES})
 
 
-def _publish_model(m: sm.SalesModel, out_dir: str) -> dict[str, str]:
-    from normkit.operators.publish import write_tables
+def publish_sheet_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Build the sales model from sheet lines and publish it, once its keys are checked; returns the tables."""
+    from normkit.operators.publish import TableSet
+
+    m = sm.build_model(lines)
+    _require_sound(m.tables())
+    files = lines.select("file_id").distinct()
+    return TableSet(spark, out_dir).publish(
+        {**m.tables(), "NaturalKey": m.keys, "SourceFile": files, "sheet_bad_lines": m.bad_lines}
+    )
+
 
-    bad = sr.model_constraints(m.tables()).filter("violations > 0").collect()
+def _require_sound(tables: dict[str, DataFrame]) -> None:
+    bad = sr.model_constraints(tables).filter("violations > 0").collect()
     if bad:
         raise ValueError(f"sales tables violate constraints: {[r.asDict() for r in bad]}")
-    paths = write_tables(m.tables(), out_dir)
-    write_tables({"sheet_bad_lines": m.bad_lines}, f"{out_dir.rstrip('/')}/_quarantine")
-    return paths
+
+
+def add_sheet_lines(spark: SparkSession, lines: DataFrame, model_dir: str) -> DataFrame:
+    """Add the files among ``lines`` that a published model does not hold yet: ``table_name, rows_before,
+    rows_added``.
+
+    Rows already published keep their ids and values and are not written again. A file counts as a whole:
+    once it was added, its lines are never read again.
+    """
+    from normkit.operators.publish import TableSet, table_counts
+
+    model = TableSet(spark, model_dir)
+    held = model.tables()
+    new = lines.join(held["SourceFile"], "file_id", "left_anti")
+    rows = sm.additions(new, held)
+    # Only new order lines need a look: those published before still find the rows they refer to.
+    _require_sound({name: rows[name] if name == "OrderDetail" else held[name].unionByName(rows[name]) for name in sm.TABLES})
+    files = new.select("file_id").distinct()
+    added = model.publish({**rows, "SourceFile": files, "sheet_bad_lines": sheet.sheet_bad_lines(new)}, add=True)
+    before = table_counts({name: held[name] for name in sm.TABLES}, "rows_before")
+    return before.join(table_counts({name: added[name] for name in sm.TABLES}, "rows_added"), "table_name")
 
 
 def load_sheet_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -109,9 +138,27 @@ def load_sheet_files(spark: SparkSession, folder: str, out_dir: str | None = Non
     from normkit.sources.text_files import read_text_lines
 
     lines = read_text_lines(spark, folder)
-    m = sm.build_model(lines)
-    _publish_model(m, out_dir or scratch_path(spark, "sales-model"))
-    return sr.file_totals(lines, m)
+    publish_sheet_lines(spark, lines, out_dir or scratch_path(spark, "sales-model"))
+    return sr.file_totals(lines, sm.build_model(lines))
+
+
+def add_sheet_files(spark: SparkSession, folder: str, model_dir: str) -> DataFrame:
+    """Add the new ones of a folder of raw sales sheets to a published model."""
+    from normkit.sources.text_files import read_text_lines
+
+    return add_sheet_lines(spark, read_text_lines(spark, folder), model_dir)
+
+
+def report_stored_model(spark: SparkSession, model_dir: str, out_dir: str | None = None, customer_name: str = DEFAULT_CUSTOMER) -> DataFrame:
+    """Write all sales reports from a published model, without its sheets: ``report, row_count, Total``.
+
+    The reports change together, like the model's tables; ``Total`` adds up a report's column of that name.
+    """
+    from normkit.operators.publish import TableSet
+
+    m = sm.SalesModel.stored(TableSet(spark, model_dir).tables())
+    reports = TableSet(spark, out_dir or scratch_path(spark, "sales-reports")).publish(sr.all_reports(m, customer_name))
+    return sr.report_totals(reports)
 
 
 def key_lookups(spark: SparkSession, data_dir: str) -> DataFrame:

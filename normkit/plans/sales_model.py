@@ -24,7 +24,8 @@ shuffle and checkpoint of the largest table, so it happens only when ``OrderDeta
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +51,7 @@ FOREIGN_KEYS = [
     ("OrderDetail", "CustomerID", "Customer"),
     ("OrderDetail", "ProductID", "Product"),
 ]
+KEYS = ["k1", "k2", "k3", "k4", "k5"]
 COLUMNS = {
     "Region": ["RegionID", "Region"],
     "Country": ["CountryID", "Country", "RegionID"],
@@ -63,12 +65,13 @@ COLUMNS = {
 class SalesModel:
     """The six tables and the quarantined lines.
 
+    ``keys`` are the natural keys behind the dimensions' ids, ``dim, k1..k5, id``, which later additions need.
     ``items`` are the fact rows without ``OrderID``, with their ``ProductUnitPrice``. Numbering them costs a range shuffle and a
     checkpoint of the largest table, so ``OrderDetail`` is numbered on first use only; reports
     that aggregate facts read ``items`` and never pay for it.
     """
 
-    def __init__(self, Region, Country, Customer, ProductCategory, Product, items, bad_lines, OrderDetail=None):
+    def __init__(self, Region, Country, Customer, ProductCategory, Product, items, bad_lines=None, OrderDetail=None, keys=None):
         self.Region = Region
         self.Country = Country
         self.Customer = Customer
@@ -76,8 +79,16 @@ class SalesModel:
         self.Product = Product
         self.items = items
         self.bad_lines = bad_lines
+        self.keys = keys
         self._order_detail = OrderDetail
 
+    @classmethod
+    def stored(cls, tables: Mapping[str, DataFrame]) -> SalesModel:
+        """A model on tables that were published before; ``OrderDetail`` meets its prices by ``ProductID``."""
+        prices = tables["Product"].select("ProductID", "ProductUnitPrice")
+        dimensions = {name: tables[name] for name in TABLES[:5]}
+        return cls(**dimensions, items=tables["OrderDetail"].join(prices, "ProductID"), OrderDetail=tables["OrderDetail"])
+
     @property
     def OrderDetail(self) -> DataFrame:
         if self._order_detail is None:
@@ -121,20 +132,29 @@ def _dimension_tuples(good: DataFrame, only: Sequence[str]) -> DataFrame:
 def build_dimensions(good: DataFrame, only: Sequence[str] = TABLES[:5]) -> dict[str, DataFrame]:
     """The dimension tables. ``only`` names those to collect; one that refers to another needs it too,
     and the tables left out stay empty."""
-    keys = ["k1", "k2", "k3", "k4", "k5"]
-    dims = dense_ids(_dimension_tuples(good, only), keys, "id", group_col="dim")
+    keys = dimension_keys(_dimension_tuples(good, only))
+    return dimension_tables(keys, keys)
+
+
+def dimension_keys(tuples: DataFrame) -> DataFrame:
+    """Natural tuples ``dim, k1..k5`` with an ``id`` each, 1..n in every dimension."""
+    return dense_ids(tuples, KEYS, "id", group_col="dim").select("dim", *KEYS, "id")
+
+
+def dimension_tables(keys: DataFrame, known: DataFrame) -> dict[str, DataFrame]:
+    """The dimension rows that stand behind ``keys``; the rows they refer to are looked up in ``known``."""
 
-    def kind(name: str) -> DataFrame:
-        return dims.filter(F.col("dim") == name)
+    def kind(name: str, among: DataFrame = keys) -> DataFrame:
+        return among.filter(F.col("dim") == name)
 
     region = kind("Region").select(F.col("id").alias("RegionID"), F.col("k1").alias("Region"))
     country = (
         kind("Country")
         .select(F.col("id").alias("CountryID"), F.col("k1").alias("Country"), F.col("k2").alias("Region"))
-        .join(region, "Region")
+        .join(kind("Region", known).select(F.col("id").alias("RegionID"), F.col("k1").alias("Region")), "Region")
         .select("CountryID", "Country", "RegionID")
     )
-    country_by_name = country.groupBy("Country").agg(F.max("CountryID").alias("CountryID"))
+    country_by_name = kind("Country", known).groupBy(F.col("k1").alias("Country")).agg(F.max("id").alias("CountryID"))
     customer = (
         kind("Customer")
         .select(
@@ -153,7 +173,9 @@ def build_dimensions(good: DataFrame, only: Sequence[str] = TABLES[:5]) -> dict[
         F.col("k1").alias("ProductCategory"),
         F.col("k2").alias("ProductCategoryDescription"),
     )
-    category_by_name = category.groupBy("ProductCategory").agg(F.max("ProductCategoryID").alias("ProductCategoryID"))
+    category_by_name = kind("ProductCategory", known).groupBy(F.col("k1").alias("ProductCategory")).agg(
+        F.max("id").alias("ProductCategoryID")
+    )
     product = (
         kind("Product")
         .select(
@@ -219,10 +241,31 @@ def build_model(lines: DataFrame, facts_of: str | None = None) -> SalesModel:
     their purchases are exploded.
     """
     good = good_sheet_lines(lines)
-    dims = build_dimensions(good)
+    keys = dimension_keys(_dimension_tuples(good, TABLES[:5]))
+    dims = dimension_tables(keys, keys)
     sold = good if facts_of is None else good.filter(F.col("FullName") == facts_of)
     items = build_facts(sold, dims["Customer"], dims["Product"])
-    return SalesModel(**dims, items=items, bad_lines=sheet_bad_lines(lines))
+    return SalesModel(**dims, items=items, bad_lines=sheet_bad_lines(lines), keys=keys)
+
+
+def additions(lines: DataFrame, stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """What new sheet lines add to a published model: rows of the six tables and of ``NaturalKey``.
+
+    Natural tuples that the model holds keep their ids; new ones are numbered above them, and so are the
+    order lines. Rows already there are only read: a new namesake or price text changes what later order
+    lines refer to, not earlier ones.
+    """
+    good, known = good_sheet_lines(lines), stored["NaturalKey"]
+    tuples, held = _dimension_tuples(good, TABLES[:5]).alias("new"), known.alias("held")
+    same = [F.col(f"new.{name}").eqNullSafe(F.col(f"held.{name}")) for name in ["dim", *KEYS]]
+    fresh = dimension_keys(tuples.join(held, reduce(lambda a, b: a & b, same), "left_anti"))
+    last = known.groupBy("dim").agg(F.max("id").alias("last"))  # one row for each dimension
+    fresh = fresh.join(last, "dim", "left").withColumn("id", F.col("id") + F.coalesce("last", F.lit(0))).drop("last")
+    rows = dimension_tables(fresh, known.unionByName(fresh))
+    customers, products = (stored[name].unionByName(rows[name]) for name in ("Customer", "Product"))
+    before = stored["OrderDetail"].agg(F.max("OrderID")).first()[0] or 0
+    orders = number_facts(build_facts(good, customers, products)).withColumn("OrderID", F.col("OrderID") + before)
+    return {**rows, "OrderDetail": orders, "NaturalKey": fresh}
 
 
 def dim_region(lines: DataFrame) -> DataFrame:

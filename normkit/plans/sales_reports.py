@@ -11,6 +11,9 @@ one partially aggregated row per task, not a skewed join partition.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -276,6 +279,33 @@ def longest_order_gap(m: SalesModel) -> DataFrame:
     )
 
 
+def all_reports(m: SalesModel, customer_name: str) -> dict[str, DataFrame]:
+    """Every report on a model by name; two of them are about one customer."""
+    return {
+        "customer_order_lines": customer_order_lines(m, customer_name),
+        "customer_total": customer_total(m, customer_name),
+        "customer_totals": customer_totals(m),
+        "region_totals": region_totals(m),
+        "country_totals": country_totals(m),
+        "country_rank_in_region": country_rank_in_region(m),
+        "top_country_per_region": top_country_per_region(m),
+        "quarterly_customer_sales": quarterly_customer_sales(m),
+        "top_customers_per_quarter": top_customers_per_quarter(m),
+        "monthly_sales_rank": monthly_sales_rank(m),
+        "longest_order_gap": longest_order_gap(m),
+    }
+
+
+def report_totals(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """``report, row_count, Total``: one row for each report, null where it holds no amounts."""
+    rows = []
+    for name, report in reports.items():
+        amount = next((F.col(one) for one in ("Total", "CountryTotal") if one in report.columns), None)
+        total = F.lit(None) if amount is None else F.coalesce(F.sum(amount.cast("decimal(38,2)")), F.lit(0))
+        rows.append(report.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"), total.cast("double").alias("Total")))
+    return reduce(DataFrame.unionAll, rows)
+
+
 def key_lookups(m: SalesModel) -> DataFrame:
     """Natural key to the id facts use (the highest), with how many rows carry the key."""
     specs = [
