@@ -128,7 +128,8 @@ def add_sheet_lines(spark: SparkSession, lines: DataFrame, model_dir: str) -> Da
     # Only new order lines need a look: those published before still find the rows they refer to.
     _require_sound({name: rows[name] if name == "OrderDetail" else held[name].unionByName(rows[name]) for name in sm.TABLES})
     files = new.select("file_id").distinct()
-    added = model.publish({**rows, "SourceFile": files, "sheet_bad_lines": sheet.sheet_bad_lines(new)}, add=True)
+    rows |= {"SourceFile": files, "sheet_bad_lines": sheet.sheet_bad_lines(new)}
+    added = model.publish(rows, add=list(rows))
     before = table_counts({name: held[name] for name in sm.TABLES}, "rows_before")
     return before.join(table_counts({name: added[name] for name in sm.TABLES}, "rows_added"), "table_name")
 
@@ -238,6 +239,10 @@ def reconcile_product_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return sr.reconcile_product_prices(_lines(spark, data_dir))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sr.products_bought_together(_model(spark, data_dir))
+
+
 def longest_order_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return sr.longest_order_gap(_model(spark, data_dir))
 
@@ -302,6 +307,12 @@ def student_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.student_bad_rows(_records(spark, data_dir))
 
 
+def student_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from normkit.plans import students as st
+
+    return st.student_transcripts(_records(spark, data_dir))
+
+
 def degree_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from normkit.plans import students as st
 
@@ -628,3 +639,34 @@ def gene_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     from normkit.plans import cohort
 
     return cohort.gene_burden(_parsed(spark, data_dir), _codes(spark, data_dir))
+
+
+def add_vcf_lines(spark: SparkSession, lines: DataFrame, store_dir: str) -> DataFrame:
+    """Add call file lines to the records stored in ``store_dir``; returns how the types of INFO keys changed."""
+    from normkit.operators.publish import TableSet
+    from normkit.plans import variant_store
+
+    return variant_store.add_lines(TableSet(spark, store_dir), lines)
+
+
+def add_vcf_files(spark: SparkSession, folder: str, store_dir: str) -> DataFrame:
+    """Add a folder of call files, plain or gzipped, to the records stored in ``store_dir``."""
+    from normkit.sources.text_files import read_text_lines
+
+    return add_vcf_lines(spark, read_text_lines(spark, folder), store_dir)
+
+
+def find_stored_site(spark: SparkSession, store_dir: str, chrom: str, pos: int, ref: str, alt: str) -> DataFrame:
+    """Look a site up in stored records; only the parts of the files that may hold it are read."""
+    from normkit.operators.publish import TableSet
+    from normkit.plans import variant_store
+
+    return variant_store.find_site(TableSet(spark, store_dir), chrom, pos, ref, alt)
+
+
+def report_site_list(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
+    """Answer the sites in ``variant_probes`` from stored records."""
+    from normkit.operators.publish import TableSet
+    from normkit.plans import variant_store
+
+    return variant_store.site_list(TableSet(spark, store_dir), read_table(spark, data_dir, "variant_probes"), _codes(spark, data_dir))

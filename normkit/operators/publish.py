@@ -7,7 +7,7 @@ tables of the last finished publication or all of the one before, never a mixtur
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -59,15 +59,18 @@ class TableSet:
         version = log.agg(F.max("version")).first()[0] or 0
         return version, {row.table_name: row.folders for row in log.filter(F.col("version") == version).collect()}
 
-    def publish(self, tables: Mapping[str, DataFrame], add: bool = False) -> dict[str, DataFrame]:
-        """Replace the set by ``tables``, or with ``add`` put their rows to those already there; returns
-        the rows written."""
+    def publish(self, tables: Mapping[str, DataFrame], add: Collection[str] = ()) -> dict[str, DataFrame]:
+        """Replace the set by ``tables``; returns the rows written.
+
+        With ``add``, the rows of the tables named there are put to those already held, and tables that are
+        not given stay.
+        """
         version, held = self._last()
         mark = f"{version + 1}-{uuid.uuid4().hex[:8]}"
         for name, df in tables.items():
             df.write.parquet(f"{self.path}/{name}/{mark}")
         folders = held if add else {}
-        rows = [(version + 1, name, [*folders.get(name, []), f"{name}/{mark}"]) for name in tables]
+        rows = [(version + 1, name, [*(folders.get(name, []) if name in add else []), f"{name}/{mark}"]) for name in tables]
         rows += [(version + 1, name, kept) for name, kept in folders.items() if name not in tables]
         self.spark.createDataFrame(rows, self._LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/_published")
         return {name: self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}/{mark}") for name, df in tables.items()}

@@ -37,6 +37,12 @@ def _alleles(genotype: Column) -> Column:
     return F.split(genotype, "[/|]", -1)
 
 
+def carriers() -> Column:
+    """Names of a parsed record's samples whose genotype holds an alternative allele."""
+    carries = lambda name, field: F.exists(_alleles(_sample_value(field, "GT")), lambda a: a.rlike("^0*[1-9][0-9]*$"))
+    return F.map_keys(F.map_filter("SAMPLE_RAW", carries))
+
+
 def site_summary(parsed: DataFrame) -> DataFrame:
     """Per chromosome: records, distinct sites and the share of records that pass all filters."""
     return parsed.groupBy("CHROM").agg(
@@ -112,9 +118,7 @@ def gene_burden(parsed: DataFrame, weights: Mapping[str, Mapping[str, float]]) -
     """Per gene: damaging sites, top predictor score and carriers, most sites first."""
     item = F.try_element_at(item_texts(F.col("INFO"), [GENE_KEY]), F.lit(-1))
     genes = F.array_distinct(F.split(F.substring(item, len(GENE_KEY) + 2, 2**31 - 1), ",", -1))
-    carries = lambda name, field: F.exists(_alleles(_sample_value(field, "GT")), lambda a: a.rlike("^0*[1-9][0-9]*$"))
-    carriers = F.map_keys(F.map_filter("SAMPLE_RAW", carries))
-    known = parsed.withColumns({"genes": genes, "carriers": carriers})
+    known = parsed.withColumns({"genes": genes, "carriers": carriers()})
     hits = positive_scores(predictor_scores_untyped(known, weights, carry=["genes", "carriers"]))
     site = F.struct("CHROM", _position().alias("POS"), "REF", "ALT").alias("site")
     rows = hits.select("file_id", site, "sum_predictor_values", "carriers", F.explode("genes").alias("gene")).filter("gene <> ''")

@@ -204,6 +204,25 @@ def customer_first_last_order(m: SalesModel) -> DataFrame:
     return m.Customer.select("CustomerID", "FirstName", "LastName").join(spans, "CustomerID")
 
 
+def products_bought_together(m: SalesModel) -> DataFrame:
+    """Pairs of products that customers buy on one day, with the lift over chance.
+
+    Order lines shrink to one row for each basket and product before the pairs are made.
+    """
+    bought = m.items.select("CustomerID", "OrderDate", "ProductID").distinct()
+    alone = bought.groupBy("ProductID").agg(F.count("*").alias("n"))
+    total = bought.select("CustomerID", "OrderDate").distinct().count()
+    other = bought.withColumnRenamed("ProductID", "OtherID")
+    pairs = bought.join(other, ["CustomerID", "OrderDate"]).filter("ProductID < OtherID")
+    pairs = pairs.groupBy("ProductID", "OtherID").agg(F.count("*").alias("baskets"))
+    named = m.Product.select("ProductID", "ProductName").join(alone, "ProductID")
+    pairs = pairs.join(named, "ProductID").join(named.toDF("OtherID", "OtherName", "m"), "OtherID")
+    return pairs.select(
+        F.least("ProductName", "OtherName").alias("ProductA"), F.greatest("ProductName", "OtherName").alias("ProductB"), "baskets",
+        (F.col("baskets").cast("double") * total / (F.col("n").cast("double") * F.col("m"))).alias("lift"),
+    )
+
+
 def reconcile_product_prices(lines: DataFrame) -> DataFrame:
     """Products with order lines that the model charges at another price than their sheet lists."""
     good = good_sheet_lines(lines)

@@ -56,6 +56,23 @@ EXAMS = "WITH " + EXAMS_SQL + "\nSELECT Exam, Year FROM exam_rows ORDER BY Exam\
 EXAMS_BY_YEAR = "WITH " + EXAMS_SQL + "\nSELECT Exam, Year FROM exam_rows ORDER BY Year, Exam\n"
 STUDENTS = "WITH " + STUDENTS_SQL + "\nSELECT StudentID, First_Name, Last_Name, Degree FROM student_rows\n"
 STUDENT_EXAM_SCORES = "WITH " + EXAM_SCORES_SQL + "\nSELECT StudentID, Exam, Score FROM exam_scores\n"
+STUDENT_TRANSCRIPTS = (
+    "WITH "
+    + PAIRING_SQL
+    + ","
+    + STUDENTS_SQL
+    + f""",
+taken AS (
+  SELECT StudentID, regexp_extract(item, '^({NON_WS}*)', 1) AS Exam, CASE WHEN regexp_full_match(y, '[+-]?[0-9]{{1,18}}') THEN CAST(y AS BIGINT) END AS Year, Score
+  FROM (SELECT StudentID, item, replace(replace(regexp_extract_all(item, '{NON_WS}+')[2], '(', ''), ')', '') AS y, Score
+        FROM (SELECT StudentID, e[i] AS item, CAST(CASE WHEN len(s) = 1 THEN s[1] ELSE s[i] END AS BIGINT) AS Score
+              FROM (SELECT *, unnest(generate_series(1, len(e))) AS i FROM pairing WHERE reason IS NULL)))
+)
+SELECT t.StudentID, First_Name, Last_Name, Degree, Exam, Year, Score, count(*) OVER (PARTITION BY Exam, Year) AS takers,
+  avg(Score) OVER (PARTITION BY Exam, Year) AS mean_score, rank() OVER (PARTITION BY Exam, Year ORDER BY Score DESC) AS score_rank
+FROM taken t JOIN student_rows r ON t.StudentID = r.StudentID
+"""
+)
 STUDENT_BAD_ROWS = "WITH " + PAIRING_SQL + "\nSELECT StudentID, reason, Exams, Scores FROM pairing WHERE reason IS NOT NULL\n"
 
 DEGREE_COUNTS = """

@@ -43,6 +43,7 @@ CASES = [
     (jobs.longest_order_gap, sales_sql.LONGEST_ORDER_GAP, [("MaxDaysWithoutOrder", True), ("CustomerID", True)]),
     (jobs.query_sales_model, sales_sql.REGION_LINES, []),
     (jobs.degrees, students_sql.DEGREES, []),
+    (jobs.student_transcripts, students_sql.STUDENT_TRANSCRIPTS, []),
     (jobs.exams, students_sql.EXAMS, [("Exam", False)]),
     (jobs.exams_by_year, students_sql.EXAMS_BY_YEAR, [("Year", False), ("Exam", False)]),
     (jobs.students, students_sql.STUDENTS, []),
