@@ -18,10 +18,12 @@ from normkit import jobs
 
 
 def _job_names() -> list[str]:
+    """Jobs that start from a path; others take the lines themselves."""
     return sorted(
         name
         for name, fn in vars(jobs).items()
         if inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == jobs.__name__
+        and list(inspect.signature(fn).parameters.values())[1].annotation == "str"
     )
 
 
