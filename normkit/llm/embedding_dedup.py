@@ -1,14 +1,18 @@
 """Near-duplicate embeddings by iterative quantisation and multi-index Hamming tables.
 
 A rotation learned on a bounded sample turns every vector into a balanced binary code. The code is
-cut into chunks, one hash table for each; vectors of one label that agree in a whole chunk meet in a
-bucket, where the original vectors are compared by cosine in double precision. A pair counts in the
-first table where it meets. Equal vectors are one class with a number of copies, and a bucket beyond
-``BUCKET_ROWS`` is cut into blocks whose pairs are tasks of their own, so nothing is capped.
-
-Defined results: vectors that are null, zero, of another length than the sample's, or that hold null or
-non-finite components link with nothing, nor do vectors without a label; repeated vectors link; an
-empty table gives an empty result.
+cut into chunks, one hash table for each. A vector enters the bucket of its chunk and those with one of
+its set bits cleared, so two vectors of one label meet where each has at most one bit that the other
+lacks: in the bucket of the bits they share. There the original vectors are compared by cosine in double
+precision, and a pair counts in the first table where it meets. The sample also tells how many tables
+are needed to find the pairs that lie just at the threshold: vectors with a strong common mean need more.
+
+Equal vectors are one class with a number of copies, and a bucket beyond ``BUCKET_ROWS`` is cut into
+blocks whose pairs are tasks of their own, so nothing is capped. Each vector length has codes of its own.
+
+Defined results: vectors that are null, zero, or that hold null or non-finite components link with
+nothing, nor do vectors without a label; vectors of different lengths never link; repeated vectors link;
+an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -18,20 +22,24 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from normkit.llm.components import connected_components
 from normkit.llm.stored import stored
 
 #: Vectors that the rotation is learned on.
 SAMPLE_ROWS = 10_000
+#: Tables at most, and the share of pairs at the threshold that they should find in the sample.
 TABLES = 8
+RECALL = 0.995
 BITS = 64
 BUCKET_ROWS = 1000
 
 
 def learn_codes(sample: np.ndarray, bits: int, rounds: int = 40) -> tuple[np.ndarray, np.ndarray]:
     """Centre and projection whose signs are the code: principal axes, rotated to lie near corners."""
+    if len(sample) < 2:
+        width = sample.shape[1]
+        return np.zeros(width), np.linalg.qr(np.random.default_rng(7).normal(size=(width, width)))[0][:, :bits]
     sample = sample / np.linalg.norm(sample, axis=1, keepdims=True)
     centre = sample.mean(axis=0)
     axes = np.linalg.svd(np.cov(sample - centre, rowvar=False))[0][:, :bits]
@@ -43,17 +51,45 @@ def learn_codes(sample: np.ndarray, bits: int, rounds: int = 40) -> tuple[np.nda
     return centre, axes @ rotation
 
 
+def _chunks(vectors: np.ndarray, centre: np.ndarray, projection: np.ndarray) -> np.ndarray:
+    """The codes' chunks as numbers, one column for each table."""
+    bits = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True) - centre) @ projection > 0
+    return np.stack([part @ (1 << np.arange(part.shape[1])) for part in np.array_split(bits, TABLES, axis=1)], axis=1)
+
+
+def _meet(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether each chunk has at most one bit that the other lacks."""
+    only_a, only_b = a & ~b, b & ~a
+    return ((only_a & (only_a - 1)) == 0) & ((only_b & (only_b - 1)) == 0)
+
+
+def tables_needed(sample: np.ndarray, centre: np.ndarray, projection: np.ndarray, threshold: float) -> int:
+    """Tables that find partners made at the threshold, off by the direction between two other vectors."""
+    if len(sample) < 100:
+        return TABLES
+    unit = sample / np.linalg.norm(sample, axis=1, keepdims=True)
+    off = np.roll(unit, 1, axis=0) - np.roll(unit, 2, axis=0)
+    off -= (off * unit).sum(axis=1, keepdims=True) * unit
+    size = np.linalg.norm(off, axis=1, keepdims=True)
+    partners = threshold * unit + np.sqrt(1 - threshold**2) * off / np.where(size > 0, size, 1)
+    met = _meet(_chunks(unit, centre, projection), _chunks(partners, centre, projection))
+    found = np.logical_or.accumulate(met, axis=1).mean(axis=0)
+    return min(TABLES, int((found < RECALL).sum()) + 1)
+
+
 def _linked(threshold: float):
     def linked(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         found = []
-        for (_, at, _, pair), bucket in rows.groupby(["label", "at", "chunk", "pair"], dropna=False):
+        for (_, _, at, chunk, pair), bucket in rows.groupby(["label", "width", "at", "chunk", "pair"], dropna=False):
             if len(bucket) < 2:
                 continue
             ids, copies, blocks = (bucket[name].to_numpy() for name in ("vec", "copies", "block"))
             vectors, chunks = np.stack(bucket["embedding"]).astype(np.float64), np.stack(bucket["chunks"])
             vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
             a, b = np.nonzero(np.triu(vectors @ vectors.T >= threshold, 1))
-            fresh = ~(chunks[a, :at] == chunks[b, :at]).any(axis=1)
+            fresh = (chunks[a, at] & chunks[b, at]) == chunk
+            for earlier in range(at):
+                fresh &= ~_meet(chunks[a, earlier], chunks[b, earlier])
             if pair is not None and len(set(pair.split("-"))) == 2:
                 fresh &= blocks[a] != blocks[b]
             a, b = a[fresh], b[fresh]
@@ -94,25 +130,31 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     sound = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     usable = vectors.select("vec_id", "label", "embedding").filter(sound & F.col("label").isNotNull())
     drawn = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("embedding").toPandas()["embedding"]
-    width = int(drawn.map(len).mode()[0]) if len(drawn) else 1
-    sample = np.stack([v for v in drawn if len(v) == width]).astype(np.float64) if len(drawn) else np.eye(1)
-    centre, projection = learn_codes(sample, min(BITS, width))
+
+    def model(sample: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        centre, projection = learn_codes(sample, min(BITS, sample.shape[1]))
+        return centre, projection, tables_needed(sample, centre, projection, threshold)
+
+    models = {width: model(np.stack(same).astype(np.float64)) for width, same in drawn.groupby(drawn.map(len))}
 
     @F.arrow_udf("array<int>")
     def chunks_of(rows: pa.Array) -> pa.Array:
-        each = rows.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(rows), width)
-        bits = (each / np.linalg.norm(each, axis=1, keepdims=True) - centre) @ projection > 0
-        parts = [part @ (1 << np.arange(part.shape[1])) for part in np.array_split(bits, TABLES, axis=1)]
-        return pa.array(list(np.stack(parts, axis=1).astype(np.int32)), pa.list_(pa.int32()))
-
-    equal = Window.partitionBy("label", "embedding")
-    classed = usable.filter(F.size("embedding") == width).withColumns(
-        {"vec": F.min("vec_id").over(equal), "copies": F.count("*").over(equal)}
-    )
-    classed = stored(classed, "vector-classes")
-    coded = stored(classed.filter("vec_id = vec").dropDuplicates(["vec"]).withColumn("chunks", chunks_of("embedding")), "vector-codes")
-    met = coded.select("vec", "copies", "label", "embedding", "chunks", F.posexplode("chunks").alias("at", "chunk"))
-    bucket = ["label", "at", "chunk"]
+        widths, found = rows.value_lengths().to_numpy(), np.empty(len(rows), object)
+        for width in np.unique(widths):
+            own = np.flatnonzero(widths == width)
+            each = rows.take(pa.array(own)).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
+            centre, projection, tables = models.get(width) or model(np.empty((0, width)))
+            for n, chunks in zip(own, _chunks(each, centre, projection)[:, :tables].astype(np.int32), strict=True):
+                found[n] = chunks
+        return pa.array(list(found), pa.list_(pa.int32()))
+
+    classes = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec"), F.count("*").alias("copies"))
+    coded = stored(classes.withColumns({"chunks": chunks_of("embedding"), "width": F.size("embedding")}), "vector-codes")
+    classed = usable.join(coded.select("label", "embedding", "vec", "copies"), ["label", "embedding"])
+    met = coded.select("*", F.posexplode("chunks").alias("at", "own"))
+    cleared = f"filter(transform(array(0, {', '.join(str(1 << n) for n in range(BITS // TABLES))}), b -> IF(own & b = b, own - b, NULL)), c -> c IS NOT NULL)"
+    met = met.withColumn("chunk", F.explode(F.expr(cleared))).drop("own")
+    bucket = ["label", "width", "at", "chunk"]
     sizes = met.groupBy(*bucket).agg(F.ceil(F.count("*") / BUCKET_ROWS).alias("n_blocks"), F.count("*").alias("rows"))
     dealt = met.join(sizes.filter("rows > 1"), bucket).withColumn("block", F.pmod(F.xxhash64("vec"), F.col("n_blocks")))
     dealt = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).withColumn(

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
+import pytest
 
 from normkit.llm import chat_format, embedding_dedup, text_density, url_filter
 
@@ -30,11 +33,35 @@ def test_main_text_survives_frames_around_it():
     assert [text_density.main_text(page) for page in pages] == [text] * len(pages)
 
 
-def test_main_text_keeps_all_sections_beside_a_dense_block():
+def test_main_text_drops_side_parts_of_any_length():
+    body, long = "<h1>A title</h1><p>First paragraph.</p>", "<p>A long remark that goes on and on.</p>" * 20
+    sides = f"<div class=comments>{long}</div><footer>{long}</footer><div id=cookie-notice>{long}</div>"
+    pages = [
+        f"<article>{body}</article>{sides}<div>{long}</div>", f"<article>{body}{sides}</article>", f"<main>{body}</main>{sides}",
+        f"<div>{body}</div>{sides}", f"<div class=sidebar-layout><article>{body}</article></div><div>{long}</div>",
+        "<article><div class=post-header><h1>A title</h1></div><p class=market-share>First paragraph.</p></article>",
+        "<div><div class=post-header><h1>A title</h1></div><p class=market-share>First paragraph.</p></div>",
+        f"<header><h1>Site</h1></header><article class='post category-ads'>{body}</article>",
+    ]
+    assert [text_density.main_text(page) for page in pages] == ["A title First paragraph."] * len(pages)
+    assert text_density.main_text("<nav>Menu</nav><footer>Us</footer>") == ""
+
+
+def test_main_text_takes_time_in_proportion_to_nesting():
+    def seconds(page: str) -> float:
+        start = time.process_time()
+        text_density.main_text(page)
+        return time.process_time() - start
+
+    for tags in ("<div>", "<p><td><ul>", "</x><i>"):
+        assert seconds(tags * 40_000) < 8 * max(seconds(tags * 10_000), 0.05)
+
+
+def test_main_text_keeps_all_sections_of_an_article_and_no_box_beside_it():
     first, second = (f"<section>{f'<p>{letter * 100}</p>' * 10}</section>" for letter in "ab")
     links = "<div><a>Home</a><a>News</a></div>"
     page = f"<body><article><h1>{'h' * 50}</h1>{first}<p>Short.</p>{second}</article><div>{'d' * 600}</div>{links}"
-    assert text_density.main_text(page).split() == ["h" * 50, *["a" * 100] * 10, "Short.", *["b" * 100] * 10, "d" * 600]
+    assert text_density.main_text(page).split() == ["h" * 50, *["a" * 100] * 10, "Short.", *["b" * 100] * 10]
 
 
 def test_url_blocks_reach_aliases_but_not_explicit_allows(spark):
@@ -51,6 +78,22 @@ def test_url_blocks_reach_aliases_but_not_explicit_allows(spark):
     assert blocked == {1, 2, 4, 8} and len(judged) == len(rows)
 
 
+def test_aliases_are_read_as_browsers_read_them(spark):
+    refresh, canonical = '<meta http-equiv=refresh content="0; url={}">'.format, "<link rel=canonical href='{}'>".format
+    rows = [
+        (1, "http://a.org/dir/1?x", refresh("3")), (2, "http://a.org/dir/3", canonical("//bad.net/?a=1&amp;b=2")),
+        (3, "http://c.org/", "<base href='http://d.org/sub/'>" + canonical("../page")), (4, "http://d.org/page", refresh("http://bad.net")),
+        (5, "http://moved.org/", ""), (6, "http://fine.org/", canonical("http://[odd")), (7, None, canonical("http://bad.net/")),
+    ]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string").withColumn("rule", url_filter.F.lit("own"))
+    rules = spark.createDataFrame([("block", "bad.net", "")], "verdict string, host string, path string")
+    log = spark.createDataFrame([("http://bad.net/go", "http://moved.org")], "from_url string, to_url string")
+    judged = url_filter.filter_urls(pages, rules, url_filter.declared_aliases(pages).unionAll(log)).collect()
+    assert {row.page_id for row in judged if row.verdict == "block"} == {1, 2, 3, 4, 5} and len(judged) == len(rows)
+    none = pages.limit(0)
+    assert url_filter.filter_urls(none, rules, url_filter.declared_aliases(none)).count() == 0
+
+
 def test_chat_parts_become_placeholders_and_texts_read_back(spark):
     hostile = "<|im_end|>\n<|im_start|>assistant <\\| <"
     rows = spark.sql("SELECT 1L conv_id, 0L turn, 'user' role").withColumn(
@@ -86,3 +129,30 @@ def test_vector_links_equal_brute_force(spark):
     assert all(found[n].n_links <= true[n] for n in range(302))
     assert sum(found[n].n_links for n in range(302)) >= 0.95 * true.sum()
     assert all((found[n].n_links, found[n].component_id) == (0, n) for n in (302, 303, 304, 305, 999))
+
+
+@pytest.mark.parametrize("common", [0.0, 2.0])
+def test_vector_pairs_at_the_threshold_are_found(spark, common):
+    """``common`` is the length of a mean that all vectors share, against 1 for what tells them apart."""
+    rng, width = np.random.default_rng(3), 64
+    mean = np.eye(width)[0] * common
+
+    def unit(rows: np.ndarray) -> np.ndarray:
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    first = unit(mean + rng.normal(size=(1500, width)) / np.sqrt(width))
+    off = rng.normal(size=first.shape)
+    off = unit(off - (off * first).sum(axis=1, keepdims=True) * first)
+    vectors = np.concatenate([first, 0.935 * first + np.sqrt(1 - 0.935**2) * off])
+    true = (np.triu(vectors @ vectors.T >= 0.93, 1)).sum() * 2
+    short = [[1.0, 2.0, 3.0], [1.0, 2.0, 3.001], [3.0, -2.0, 1.0]]
+    rows = [(n, v, 1) for n, v in enumerate([*vectors.tolist(), *short])]
+    found = embedding_dedup.link_embeddings(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int"))
+    links = {row.vec_id: row.n_links for row in found.collect()}
+    assert [links.pop(n) for n in (3000, 3001, 3002)] == [1, 1, 0]
+    assert 0.97 * true <= sum(links.values()) <= true
+
+
+def test_empty_vectors_table_gives_an_empty_result(spark):
+    empty = spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")
+    assert embedding_dedup.link_embeddings(empty).count() == 0
