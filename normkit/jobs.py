@@ -524,7 +524,7 @@ def type_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     from normkit.plans import variants as vc
 
     parsed = _parsed(spark, data_dir)
-    return vc.type_variants(parsed, _catalogue(parsed))
+    return vc.type_variants(parsed, vc.infer_info_types(parsed))
 
 
 def variant_json_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -591,8 +591,7 @@ def ingest_vcf(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     parsed = vcf.parse_variants(lines)
     info_types = vc.infer_info_types(parsed)
     info_types.write.mode("overwrite").parquet(f"{out_dir}/info_types")
-    catalogue = vc.read_catalogue(spark.read.parquet(f"{out_dir}/info_types"))
-    write_jsonl(vc.type_variants(parsed, catalogue), f"{out_dir}/records")
+    write_jsonl(vc.type_variants(parsed, spark.read.parquet(f"{out_dir}/info_types")), f"{out_dir}/records")
     vcf.vcf_bad_lines(lines, codes).write.mode("overwrite").parquet(f"{out_dir}/_quarantine")
     return vcf.file_summary(lines)
 

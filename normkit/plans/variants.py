@@ -2,9 +2,9 @@
 
 The type of an INFO key is the widest value class (int < float < str) over the whole data set,
 so typing takes two passes: one aggregate builds the key catalogue (a map-side partial
-``max`` per key, so only one row per key and task is shuffled), and one narrow projection casts
-every record with the catalogue as literal key sets. The catalogue has one row per distinct key,
-a schema-sized table, and is the only data that reaches the driver.
+``max`` per key, so only one row per key and task is shuffled), and then every record is cast by a
+join with the types of its list of keys. The catalogue stays a table; only lookups, which return a
+fixed list of keys, read the types of those on the driver.
 
 Predictor scoring needs only the eleven predictor keys, so it picks their items out of INFO
 before doing anything per key, and never needs the catalogue.
@@ -12,7 +12,7 @@ before doing anything per key, and never needs the catalogue.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -119,12 +119,9 @@ def infer_column_types(parsed: DataFrame) -> DataFrame:
     return codes.select(F.inline(rows))
 
 
-def read_catalogue(info_types: DataFrame) -> dict[str, str]:
-    """Bring the key catalogue to the driver: one row per distinct INFO key, however many records.
-
-    It becomes literal key sets inside the typing expressions, which every task receives.
-    """
-    return {r["key"]: r["data_type"] for r in info_types.collect()}
+def read_catalogue(info_types: DataFrame, keys: Sequence[str] = STANDARD_INFO_KEYS) -> dict[str, str]:
+    """The types of a fixed list of keys, for lookups that return no others."""
+    return {r["key"]: r["data_type"] for r in info_types.filter(F.col("key").isin(list(keys))).collect()}
 
 
 def _sample_maps() -> Column:
@@ -140,17 +137,7 @@ def _sample_maps() -> Column:
     )
 
 
-def type_variants(parsed: DataFrame, catalogue: Mapping[str, str], carry: Sequence[str] = ()) -> DataFrame:
-    """Typed records: POS as a long, QUAL as a double (null for ``.``), INFO split by key type into
-    ``info_int``, ``info_float`` and ``info_str`` (last valued item of a key wins), and SAMPLE as
-    sample name to format key to value. Columns named in ``carry`` are passed through first."""
-    int_keys = sorted(k for k, t in catalogue.items() if t == "int")
-    float_keys = sorted(k for k, t in catalogue.items() if t == "float")
-    typed_keys = int_keys + float_keys
-    info = with_last_wins(parsed, info_keys(F.col("INFO")), info_values(F.col("INFO")), "_info")
-    in_int = (lambda k, v: k.isin(int_keys)) if int_keys else (lambda k, v: F.lit(False))
-    in_float = (lambda k, v: k.isin(float_keys)) if float_keys else (lambda k, v: F.lit(False))
-    in_str = (lambda k, v: ~k.isin(typed_keys)) if typed_keys else (lambda k, v: F.lit(True))
+def _typed_records(info: DataFrame, carry: Sequence[str], ints: Column, floats: Column, texts: Column) -> DataFrame:
     return info.select(
         *carry,
         "file_id",
@@ -162,20 +149,53 @@ def type_variants(parsed: DataFrame, catalogue: Mapping[str, str], carry: Sequen
         "ALT",
         F.when(F.col("QUAL") != ".", F.col("QUAL").try_cast("double")).alias("QUAL"),
         "FILTER",
-        F.transform_values(F.map_filter("_info", in_int), lambda k, v: as_long(v)).alias("info_int"),
-        F.transform_values(F.map_filter("_info", in_float), lambda k, v: as_double(v)).alias("info_float"),
-        F.map_filter("_info", in_str).alias("info_str"),
+        ints.alias("info_int"),
+        floats.alias("info_float"),
+        texts.alias("info_str"),
         _sample_maps().alias("SAMPLE"),
     )
 
 
-def restrict_info(typed: DataFrame, keys: Sequence[str] = STANDARD_INFO_KEYS) -> DataFrame:
-    keep = list(keys)
-    return (
-        typed.withColumn("info_int", F.map_filter("info_int", lambda k, v: k.isin(keep)))
-        .withColumn("info_float", F.map_filter("info_float", lambda k, v: k.isin(keep)))
-        .withColumn("info_str", F.map_filter("info_str", lambda k, v: k.isin(keep)))
-    )
+def _types_by_key_list(items: DataFrame, info_types: DataFrame) -> DataFrame:
+    """``_list, _types``: for each distinct list of keys, their types in the same order."""
+    lists = items.select("_list", F.col("_items.key").alias("_keys")).dropDuplicates(["_list"])
+    keys = lists.select("_list", F.posexplode("_keys").alias("_at", "key")).join(info_types, "key", "left")
+    typed = F.struct("_at", F.coalesce("data_type", F.lit("str")).alias("data_type"))
+    return keys.groupBy("_list").agg(F.array_sort(F.collect_list(typed))["data_type"].alias("_types"))
+
+
+def type_variants(parsed: DataFrame, info_types: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Typed records: POS as a long, QUAL as a double (null for ``.``), INFO split by key type into
+    ``info_int``, ``info_float`` and ``info_str`` (last valued item of a key wins), and SAMPLE as
+    sample name to format key to value. Columns named in ``carry`` are passed through first.
+
+    ``info_types`` (``key, data_type``) stays a table, however many keys it has. Records of one caller
+    share a few lists of keys, so types are joined to the distinct lists, and those to the records.
+    """
+    info = with_last_wins(parsed, info_keys(F.col("INFO")), info_values(F.col("INFO")), "_info")
+    items = info.withColumn("_items", F.array_sort(F.map_entries("_info"))).drop("_info")
+    items = items.withColumn("_list", F.md5(F.array_join("_items.key", ";")))  # keys hold no ';'
+    joined = items.join(_types_by_key_list(items, info_types), "_list", "left")
+    joined = joined.withColumn("_typed", F.arrays_zip(F.col("_items").alias("item"), F.coalesce("_types", F.array()).alias("type")))
+
+    def of_type(name: str, cast: Callable[[Column], Column]) -> Column:
+        chosen = F.filter("_typed", lambda x: x["type"] == name)
+        return F.map_from_entries(F.transform(chosen, lambda x: F.struct(x["item"]["key"], cast(x["item"]["value"]))))
+
+    return _typed_records(joined, carry, of_type("int", as_long), of_type("float", as_double), of_type("str", lambda v: v))
+
+
+def _type_standard_keys(parsed: DataFrame, catalogue: Mapping[str, str], carry: Sequence[str] = ()) -> DataFrame:
+    """As :func:`type_variants`, with INFO cut to the standard keys; ``catalogue`` has their types."""
+    info = with_last_wins(parsed, info_keys(F.col("INFO")), info_values(F.col("INFO")), "_info")
+
+    def of_type(name: str) -> Column:
+        keys = [key for key in STANDARD_INFO_KEYS if catalogue.get(key, "str") == name]
+        return F.map_filter("_info", lambda k, v: k.isin(keys))
+
+    ints = F.transform_values(of_type("int"), lambda k, v: as_long(v))
+    floats = F.transform_values(of_type("float"), lambda k, v: as_double(v))
+    return _typed_records(info, carry, ints, floats, of_type("str"))
 
 
 def find_variants(parsed: DataFrame, probes: DataFrame, catalogue: Mapping[str, str]) -> DataFrame:
@@ -186,7 +206,7 @@ def find_variants(parsed: DataFrame, probes: DataFrame, catalogue: Mapping[str,
     """
     p = probes.select("probe_id", "CHROM", F.col("POS").cast("bigint").alias("_pos"), "REF", "ALT")
     matched = parsed.withColumn("_pos", F.col("POS").try_cast("bigint")).join(p, ["CHROM", "REF", "ALT", "_pos"])
-    return restrict_info(type_variants(matched, catalogue, carry=["probe_id"]))
+    return _type_standard_keys(matched, catalogue, carry=["probe_id"])
 
 
 def find_variant_site(parsed: DataFrame, catalogue: Mapping[str, str], chrom: str, pos: int, ref: str, alt: str) -> DataFrame:
@@ -198,7 +218,7 @@ def find_variant_site(parsed: DataFrame, catalogue: Mapping[str, str], chrom: st
         & (F.col("REF") == F.lit(ref))
         & (F.col("ALT") == F.lit(alt))
     )
-    return restrict_info(type_variants(parsed.filter(site), catalogue))
+    return _type_standard_keys(parsed.filter(site), catalogue)
 
 
 # --- predictor scores ---------------------------------------------------------------------

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from normkit.functions.info import item_texts, last_wins_map
+from normkit.session import scratch_path
 
 FIXED_FIELDS = ["CHROM", "POS", "ID", "REF", "ALT", "QUAL", "FILTER", "INFO"]
 POS_PATTERN = r"^\d+$"
@@ -47,6 +48,18 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return headers.select("file_id", F.slice(parts, 10, F.greatest(F.size(parts) - 9, F.lit(0))).alias("samples"))
 
 
+def stored_headers(lines: DataFrame) -> DataFrame:
+    """:func:`file_headers`, written and read back.
+
+    Their true size is known then. The planner broadcasts them to the records, which stay where they
+    were read, instead of moving all records by file; only headers beyond its limit are joined by a shuffle.
+    """
+    headers = file_headers(lines)
+    path = scratch_path(lines.sparkSession, "vcf-headers")
+    headers.write.parquet(path)
+    return lines.sparkSession.read.schema(headers.schema).parquet(path)
+
+
 def _records(lines: DataFrame) -> DataFrame:
     fields = F.split(F.col("line"), "\t", -1)
     return lines.filter(is_record(F.col("line"))).select("file_id", "line_no", "line", fields.alias("_f"))
@@ -106,7 +119,7 @@ def parse_variants(lines: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
     ``SAMPLE_RAW``, sample name to field text, paired up to the shorter of names and fields. Of a
     sample named twice in the header, the last field counts. ``carry`` adds columns made from ``line``."""
     good = classify_vcf_records(lines).filter(F.col("reason").isNull())
-    joined = good.join(file_headers(lines), "file_id", "left")
+    joined = good.join(stored_headers(lines), "file_id", "left")
     names = F.coalesce(F.col("samples"), F.array().cast("array<string>"))
     k = F.least(F.size(names), F.greatest(F.size("_f") - 9, F.lit(0)))
     sample_raw = last_wins_map(F.slice(names, 1, k), F.slice(F.col("_f"), 10, k))

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from normkit import jobs
+from normkit.sources.vcf import parse_variants
 
 JOBS = [
     jobs.region_totals, jobs.longest_order_gap, jobs.top_customers_per_quarter, jobs.student_exam_scores,
@@ -28,3 +29,10 @@ def test_reports_prune_columns(spark, data_root, capsys):
     plan = capsys.readouterr().out
     assert "ReadSchema: struct<Exams:string,Scores:string" in plan or "ReadSchema: struct<StudentID:bigint,Exams:string,Scores:string>" in plan
     assert "Name:string" not in plan and "Degree:string" not in plan
+
+
+def test_records_of_call_files_stay_in_place(spark, data_root, capsys):
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.001", "vcf_lines.parquet"))
+    parse_variants(lines).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(file_id" not in plan

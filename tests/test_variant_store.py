@@ -28,7 +28,7 @@ def test_two_deliveries_equal_one(spark, folders):
     data_dir, store, lines = folders
     held = TableSet(spark, store).tables()
     assert rows_of(held["info_types"]) == rows_of(jobs.infer_info_types(spark, data_dir))
-    typed = vc.type_variants(held["records"], vc.read_catalogue(held["info_types"]))
+    typed = vc.type_variants(held["records"], held["info_types"])
     assert rows_of(typed) == rows_of(jobs.type_variants(spark, data_dir))
     again = jobs.add_vcf_lines(spark, lines, store)
     assert again.filter("retyped_records > 0 OR type_before IS DISTINCT FROM type_after").count() == 0

@@ -64,10 +64,11 @@ def test_samples_pair_up_to_the_shorter_list(spark, edge_lines):
 
 def test_types_last_item_wins_and_empty_samples(spark, edge_lines):
     parsed = vcf.parse_variants(edge_lines)
-    catalogue = vc.read_catalogue(vc.infer_info_types(parsed))
+    info_types = vc.infer_info_types(parsed)
+    catalogue = {r["key"]: r["data_type"] for r in info_types.collect()}
     assert catalogue["N"] == "float" and catalogue["X"] == "str" and catalogue["E"] == "str" and catalogue["K"] == "str"
     assert "DB" not in catalogue
-    typed = {r["line_no"]: r for r in vc.type_variants(parsed, catalogue).collect()}
+    typed = {r["line_no"]: r for r in vc.type_variants(parsed, info_types).collect()}
     assert typed[2]["info_str"]["K"] == "A"
     assert typed[2]["info_float"]["N"] == 1000.0
     assert typed[3]["QUAL"] is None
@@ -214,10 +215,10 @@ def test_approximate_distinct_counts(spark, data_root):
 
 
 def test_many_info_keys_and_a_sample_named_twice(spark):
-    info = ";".join(f"K{n}={n}" for n in range(10_001))
+    info = ";".join(f"K{n}={n}" for n in range(100_000))
     texts = ["#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT\tS1\tS1", f"1\t5\t.\tA\tC\t.\tPASS\t{info}\tGT\t0/0\t0/1"]
     lines = spark.createDataFrame([("wide.vcf", n, None, text) for n, text in enumerate(texts)], "file_id string, line_no bigint, loaded_at timestamp, line string")
     parsed = vcf.parse_variants(lines)
-    row = vc.type_variants(parsed, vc.read_catalogue(vc.infer_info_types(parsed))).first()
-    assert row["info_int"] == {f"K{n}": n for n in range(10_001)}
+    row = vc.type_variants(parsed, vc.infer_info_types(parsed)).first()
+    assert row["info_int"] == {f"K{n}": n for n in range(100_000)}
     assert row["SAMPLE"] == {"S1": {"GT": "0/1"}}
