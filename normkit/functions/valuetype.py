@@ -11,26 +11,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from normkit.functions.text import strip_ws
+from normkit.functions.text import WS, strip_ws
 
 INT_CODE, FLOAT_CODE, STR_CODE = 0, 1, 2
 TYPE_NAMES = ["int", "float", "str"]
 
 _DIGITS = r"\d+(?:_\d+)*"
-INT_PATTERN = rf"^[+-]?{_DIGITS}$"
+# White space is part of the patterns, and each starts with a single "^": a long text that is no number
+# is then given up at its first character instead of being trimmed and searched from end to end.
+INT_PATTERN = rf"^{WS}*[+-]?{_DIGITS}{WS}*$"
 FLOAT_PATTERN = (
-    rf"^[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?$"
-    r"|(?i)^[+-]?(?:nan|inf|infinity)$"
+    rf"^{WS}*[+-]?(?:(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?"
+    rf"|(?i:nan|inf|infinity)){WS}*$"
 )
 
 
 def type_code(col: Column) -> Column:
     """0 for int, 1 for float, 2 for str; null for a null value."""
-    s = strip_ws(col)
     return (
         F.when(col.isNull(), F.lit(None).cast("int"))
-        .when(s.rlike(INT_PATTERN), F.lit(INT_CODE))
-        .when(s.rlike(FLOAT_PATTERN), F.lit(FLOAT_CODE))
+        .when(col.rlike(INT_PATTERN), F.lit(INT_CODE))
+        .when(col.rlike(FLOAT_PATTERN), F.lit(FLOAT_CODE))
         .otherwise(F.lit(STR_CODE))
     )
 
@@ -43,13 +44,14 @@ def type_name(code: Column) -> Column:
 
 def as_long(col: Column) -> Column:
     """Cast an int-class text to a 64-bit integer: trimmed, underscores removed."""
-    return _try_cast(F.regexp_replace(strip_ws(col), "_", ""), "bigint")
+    return _try_cast(col, "bigint")
 
 
 def as_double(col: Column) -> Column:
     """Cast an int- or float-class text to a double: trimmed, underscores removed."""
-    return _try_cast(F.regexp_replace(strip_ws(col), "_", ""), "double")
+    return _try_cast(col, "double")
 
 
 def _try_cast(col: Column, to: str) -> Column:
-    return col.try_cast(to)
+    # Plain numbers, nearly all, cast as they are; only the others are cleaned first.
+    return F.coalesce(col.try_cast(to), F.regexp_replace(strip_ws(col), "_", "").try_cast(to))
