@@ -1,10 +1,9 @@
 """Variant records: profiling and typing of INFO annotations, lookups and predictor scores.
 
 The type of an INFO key is the widest value class (int < float < str) over the whole data set,
-so typing takes two passes: one aggregate builds the key catalogue (a map-side partial
-``max`` per key, so only one row per key and task is shuffled), and one narrow projection casts
-every record with the catalogue as literal key sets. The catalogue has one row per distinct key,
-a schema-sized table, and is the only data that reaches the driver.
+so typing takes two passes: one builds the key catalogue (only one row per key and task is
+shuffled), and one casts every record where it lies, by the catalogue. The catalogue has one row per
+distinct key, a schema-sized table, and is the only data that reaches the driver.
 
 Predictor scoring needs only the eleven predictor keys, so it picks their items out of INFO
 before doing anything per key, and never needs the catalogue.
@@ -16,18 +15,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from normkit.functions.info import (
-    info_items,
-    info_keys,
-    info_values,
-    item_texts,
-    last_wins_map,
-    split_item_texts,
-    with_last_wins,
-)
+from normkit.functions.info import item_texts, split_item_texts, with_last_wins
+from normkit.functions.records import RAW_FIELDS, typed_maps, widest_codes
 from normkit.functions.text import split_items
-from normkit.functions.valuetype import as_double, as_long, type_code, type_name
+from normkit.functions.valuetype import type_code, type_name
 from normkit.sources.vcf import FIXED_FIELDS
 
 # The INFO keys kept by site lookups.
@@ -47,10 +40,13 @@ PREDICTORS = [
     "MetaSVM_pred", "MetaLR_pred", "Polyphen2_HDIV_pred", "Polyphen2_HVAR_pred", "fathmm_MKL_coding_pred",
 ]
 
+_TYPED_MAPS = (
+    "info_int map<string,bigint>, info_float map<string,double>, info_str map<string,string>, "
+    "SAMPLE map<string,map<string,string>>"
+)
 TYPED_SCHEMA = (
     "file_id string, line_no bigint, CHROM string, POS bigint, ID string, REF string, ALT string, "
-    "QUAL double, FILTER string, info_int map<string,bigint>, info_float map<string,double>, "
-    "info_str map<string,string>, SAMPLE map<string,map<string,string>>"
+    "QUAL double, FILTER string, " + _TYPED_MAPS
 )
 
 UNTYPED_SCORE_SCHEMA = (
@@ -79,7 +75,12 @@ def parse_samples(parsed: DataFrame) -> DataFrame:
 
 
 def _exploded_items(parsed: DataFrame) -> DataFrame:
-    return parsed.select(F.inline(info_items(F.col("INFO"))))
+    """``key, value`` of every valued INFO item."""
+    item = F.col("item")
+    key = F.substring_index(item, "=", 1)
+    value = item.substr(F.length(key) + 2, F.length(item))
+    items = parsed.select(F.explode(split_items("INFO", ";")).alias("item")).filter(item.contains("="))
+    return items.select(key.alias("key"), value.alias("value")).filter("value <> '.'")
 
 
 def info_value_catalog(parsed: DataFrame) -> DataFrame:
@@ -90,15 +91,10 @@ def info_value_catalog(parsed: DataFrame) -> DataFrame:
 def infer_info_types(parsed: DataFrame) -> DataFrame:
     """``key, data_type``: the widest value class of each valued INFO key over all records.
 
-    The widest class of the distinct values equals that of all values, so the aggregate runs on
-    the exploded items directly and combines map-side to one row per key and task.
+    Each task sends on one row per key, however many records it reads.
     """
-    return (
-        _exploded_items(parsed)
-        .groupBy("key")
-        .agg(F.max(type_code(F.col("value"))).alias("_code"))
-        .select("key", type_name(F.col("_code")).alias("data_type"))
-    )
+    codes = parsed.select("INFO").mapInArrow(widest_codes, "key string, code int")
+    return codes.groupBy("key").agg(F.max("code").alias("code")).select("key", type_name(F.col("code")).alias("data_type"))
 
 
 def approx_info_distinct(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -122,36 +118,16 @@ def infer_column_types(parsed: DataFrame) -> DataFrame:
 def read_catalogue(info_types: DataFrame) -> dict[str, str]:
     """Bring the key catalogue to the driver: one row per distinct INFO key, however many records.
 
-    It becomes literal key sets inside the typing expressions, which every task receives.
+    Every task that types records receives it.
     """
     return {r["key"]: r["data_type"] for r in info_types.collect()}
 
 
-def _sample_maps() -> Column:
-    keys = split_items("FORMAT", ":")
-
-    def one(_name: Column, field: Column) -> Column:
-        vals = split_items(field, ":")
-        n = F.least(F.size(keys), F.size(vals))
-        return last_wins_map(F.slice(keys, 1, n), F.slice(vals, 1, n))
-
-    return F.when(F.col("FORMAT").isNull(), F.create_map().cast("map<string,map<string,string>>")).otherwise(
-        F.transform_values("SAMPLE_RAW", one)
-    )
-
-
 def type_variants(parsed: DataFrame, catalogue: Mapping[str, str], carry: Sequence[str] = ()) -> DataFrame:
     """Typed records: POS as a long, QUAL as a double (null for ``.``), INFO split by key type into
     ``info_int``, ``info_float`` and ``info_str`` (last valued item of a key wins), and SAMPLE as
     sample name to format key to value. Columns named in ``carry`` are passed through first."""
-    int_keys = sorted(k for k, t in catalogue.items() if t == "int")
-    float_keys = sorted(k for k, t in catalogue.items() if t == "float")
-    typed_keys = int_keys + float_keys
-    info = with_last_wins(parsed, info_keys(F.col("INFO")), info_values(F.col("INFO")), "_info")
-    in_int = (lambda k, v: k.isin(int_keys)) if int_keys else (lambda k, v: F.lit(False))
-    in_float = (lambda k, v: k.isin(float_keys)) if float_keys else (lambda k, v: F.lit(False))
-    in_str = (lambda k, v: ~k.isin(typed_keys)) if typed_keys else (lambda k, v: F.lit(True))
-    return info.select(
+    staged = parsed.select(
         *carry,
         "file_id",
         "line_no",
@@ -162,11 +138,10 @@ def type_variants(parsed: DataFrame, catalogue: Mapping[str, str], carry: Sequen
         "ALT",
         F.when(F.col("QUAL") != ".", F.col("QUAL").try_cast("double")).alias("QUAL"),
         "FILTER",
-        F.transform_values(F.map_filter("_info", in_int), lambda k, v: as_long(v)).alias("info_int"),
-        F.transform_values(F.map_filter("_info", in_float), lambda k, v: as_double(v)).alias("info_float"),
-        F.map_filter("_info", in_str).alias("info_str"),
-        _sample_maps().alias("SAMPLE"),
+        *RAW_FIELDS,
     )
+    schema = StructType([*staged.schema[: -len(RAW_FIELDS)], *StructType.fromDDL(_TYPED_MAPS)])
+    return staged.mapInArrow(typed_maps(dict(catalogue)), schema)
 
 
 def restrict_info(typed: DataFrame, keys: Sequence[str] = STANDARD_INFO_KEYS) -> DataFrame:

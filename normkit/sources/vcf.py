@@ -66,10 +66,11 @@ def _records(lines: DataFrame) -> DataFrame:
 
 
 def _structural_reason() -> Column:
-    n = F.size("_f")
-    pos, qual = F.get("_f", 1), F.get("_f", 5)
+    """Why a record line can't be parsed; only the text before its INFO is looked at."""
+    start = F.split(F.substring_index("line", "\t", 6), "\t", -1)
+    pos, qual = F.get(start, 1), F.get(start, 5)
     return (
-        F.when(n < len(FIXED_FIELDS), F.lit("short_record"))
+        F.when(~F.col("line").rlike(r"^(?:[^\t]*\t){%d}" % (len(FIXED_FIELDS) - 1)), F.lit("short_record"))
         .when(~pos.rlike(POS_PATTERN), F.lit("bad_pos"))
         .when((qual != ".") & ~qual.rlike(QUAL_PATTERN), F.lit("bad_qual"))
     )
@@ -136,18 +137,9 @@ def parse_variants(lines: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
 def file_summary(lines: DataFrame) -> DataFrame:
     """Per file: ``samples`` in its header, good ``records`` and structurally ``bad_records``,
     counted in one aggregate over the lines (records with unknown predictor codes are good)."""
-    line = F.col("line")
-    f = F.split(line, "\t", -1)
-    n = F.size(f)
-    structural_bad = (
-        (n < len(FIXED_FIELDS))
-        | ~F.get(f, 1).rlike(POS_PATTERN)
-        | ((F.get(f, 5) != ".") & ~F.get(f, 5).rlike(QUAL_PATTERN))
-    )
-    rec = is_record(line)
+    rec, bad = is_record(F.col("line")), _structural_reason().isNotNull()
     stats = lines.groupBy("file_id").agg(
-        F.count_if(rec & ~F.coalesce(structural_bad, F.lit(True))).cast("bigint").alias("records"),
-        F.count_if(rec & F.coalesce(structural_bad, F.lit(True))).cast("bigint").alias("bad_records"),
+        F.count_if(rec & ~bad).cast("bigint").alias("records"), F.count_if(rec & bad).cast("bigint").alias("bad_records")
     )
     return stats.join(file_headers(lines), "file_id", "left").select(
         "file_id",

@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import os
 import re
+import time
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from normkit import jobs
+from normkit.functions.valuetype import type_code
 from normkit.plans import variants as vc
 from normkit.sources import vcf
 
@@ -221,3 +223,20 @@ def test_many_info_keys_and_a_sample_named_twice(spark):
     row = vc.type_variants(parsed, vc.read_catalogue(vc.infer_info_types(parsed))).first()
     assert row["info_int"] == {f"K{n}": n for n in range(10_001)}
     assert row["SAMPLE"] == {"S1": {"GT": "0/1"}}
+
+
+def test_long_texts_are_typed_in_linear_time(spark):
+    # Made-up text: trimming it would search each of its blanks to the end.
+    text = "a" + " " * 300_000 + "b"
+    began = time.monotonic()
+    row = spark.createDataFrame([(text,), ("7 ",)], "v string").select(F.max(type_code(F.col("v")))).first()
+    assert row[0] == 2 and time.monotonic() - began < 20
+
+
+def test_many_items_with_a_repeated_key_are_typed_in_linear_time(spark):
+    info = ";".join([*(f"K{n}={n}" for n in range(60_000)), "K0=1_5"])
+    parsed = vcf.parse_variants(_lines(spark, [_rec(10, info)]))
+    began = time.monotonic()
+    typed = vc.type_variants(parsed, {f"K{n}": "int" for n in range(60_000)})
+    row = typed.select(F.size("info_int"), F.element_at("info_int", "K0")).first()
+    assert tuple(row) == (60_000, 15) and time.monotonic() - began < 20
