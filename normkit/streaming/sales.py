@@ -2,19 +2,19 @@
 
 The totals depend on every file seen so far: the key that a customer or product name resolves to
 is the highest-sorting tuple carrying that name, and a later file can bring a higher one. So the
-stream keeps, per natural key, exactly what resolution needs, in Spark's fault-tolerant state
-store:
+stream keeps, per natural key, exactly what resolution needs:
 
 * per (customer full name, product name): the summed quantity of the purchased items;
 * per customer full name: the highest ``(Address, City, Country)``;
 * per country name: the highest region name;
 * per product name: the highest ``(price text, category)``.
 
-All four are one streaming aggregation (``sum`` and ``max``) over a tagged union, so each
-micro-batch shuffles only its partially aggregated keys. In complete output mode every trigger
-hands ``foreachBatch`` the whole, bounded state; joining it resolves names to regions and the
-totals overwrite the output folder. Lines are counted once per the query's checkpoint however
-often it restarts, and bad lines go to a quarantine folder through the exactly-once file sink.
+All four are one aggregation (``sum`` and ``max``) over a tagged union. Each micro-batch aggregates only
+its own lines and stores the result in a folder of its own, ``<out_dir>/keys/batch_id=<n>``, so a batch
+costs the same however much arrived before it. :func:`read_region_totals` sums up the stored keys and
+resolves them: its totals cover every batch finished by then. A batch that runs again after a restart
+rewrites its own folder, so lines are counted once, and bad lines go to a quarantine folder through the
+exactly-once file sink.
 """
 
 from __future__ import annotations
@@ -62,6 +62,11 @@ def resolution_state(lines: DataFrame) -> DataFrame:
     return keys.groupBy("kind", "k1", "k2").agg(F.sum("qty").alias("qty"), F.max("top").alias("top"))
 
 
+def _merged(states: DataFrame) -> DataFrame:
+    """One aggregated state from those of all batches."""
+    return states.groupBy("kind", "k1", "k2").agg(F.sum("qty").alias("qty"), F.max("top").alias("top"))
+
+
 def totals_from_state(state: DataFrame) -> DataFrame:
     """``Region, Total`` from the aggregated state, rounded half away from zero to cents."""
     pairs = state.filter(F.col("kind") == "pair").select(
@@ -99,9 +104,9 @@ def start_region_totals(
     """Start the totals query and the quarantine query over sheet files landing in ``landing_dir``.
 
     Each file in ``landing_dir`` holds whole sheets (rows of ``file_id, line_no, loaded_at,
-    line``); files are taken in arrival order. Totals are written to ``<out_dir>/totals`` after
-    every micro-batch, bad lines appended to ``<out_dir>/_quarantine``. With ``available_now`` the
-    queries process what has landed and stop; otherwise they keep running.
+    line``); files are taken in arrival order. Every micro-batch adds its keys to ``<out_dir>/keys``, from
+    which :func:`read_region_totals` makes the totals, and its bad lines to ``<out_dir>/_quarantine``.
+    With ``available_now`` the queries process what has landed and stop; otherwise they keep running.
     """
     out = out_dir.rstrip("/")
     ckpt = checkpoint_dir.rstrip("/")
@@ -111,15 +116,14 @@ def start_region_totals(
         .parquet(landing_dir)
     )
 
-    def publish(state: DataFrame, batch_id: int) -> None:
-        totals_from_state(state).write.mode("overwrite").parquet(f"{out}/totals")
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        resolution_state(batch).write.mode("overwrite").parquet(f"{out}/keys/batch_id={batch_id}")
 
     def trigger(writer):
         return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 
     totals = trigger(
-        resolution_state(lines).writeStream.outputMode("complete").foreachBatch(publish)
-        .option("checkpointLocation", f"{ckpt}/totals")
+        lines.writeStream.foreachBatch(keep).option("checkpointLocation", f"{ckpt}/keys")
     ).start()
     bad = classify_sheet_lines(lines).filter(F.col("reason").isNotNull()).select("file_id", "line_no", "reason", "line")
     quarantine = trigger(
@@ -131,4 +135,5 @@ def start_region_totals(
 
 
 def read_region_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/totals").orderBy(F.desc("Total"))
+    """``Region, Total`` over all batches finished so far, largest first."""
+    return totals_from_state(_merged(spark.read.parquet(f"{out_dir.rstrip('/')}/keys"))).orderBy(F.desc("Total"))

@@ -13,7 +13,7 @@ from normkit.operators.dense_ids import dense_ids
 from normkit.plans import sales_model as sm
 from normkit.plans import sales_reports as sr
 from normkit.sources import sheet
-from normkit.streaming.sales import SHEET_LINES_SCHEMA, read_region_totals, start_region_totals
+from normkit.streaming.sales import SHEET_LINES_SCHEMA, read_region_totals, resolution_state, start_region_totals
 
 HEADER = "\t".join(sheet.SHEET_FIELDS)
 T = "\t"
@@ -120,6 +120,9 @@ def test_stream_survives_a_restart(spark, lines, model, tmp_path):
     assert [tuple(r) for r in read_region_totals(spark, out).collect()] == [tuple(r) for r in sr.region_totals(model).collect()]
     quarantined = spark.read.parquet(f"{out}/_quarantine")
     assert quarantined.count() == 6
+    # A batch holds the keys of its own lines only, not all that arrived before.
+    second = resolution_state(lines.filter(F.col("file_id") == "b.tsv"))
+    assert spark.read.parquet(f"{out}/keys/batch_id=1").count() == second.count()
 
 
 @pytest.mark.parametrize("buckets", [1, 2, 7])
