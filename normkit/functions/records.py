@@ -60,6 +60,16 @@ def _double(value: str) -> float | None:
         return None
 
 
+def _last_wins(pairs: list[tuple[str, str]]) -> dict[str, str]:
+    """The last value of each key; if a key repeats, the entries stand from last to first."""
+    last = dict(pairs)
+    if len(last) < len(pairs):
+        last = {}
+        for key, value in reversed(pairs):
+            last.setdefault(key, value)
+    return last
+
+
 class _Maps:
     """Collects the maps of a column, record by record."""
 
@@ -78,12 +88,12 @@ def _info_maps(infos: list[str | None], types: Mapping[str, str]) -> list[pa.Map
     by_type = {"int": ints, "float": floats}
     column_of = {key: by_type.get(name, texts) for key, name in types.items()}
     for info in infos:
-        last = {}
+        pairs = []
         for item in (info or "").split(";"):
             key, valued, value = item.partition("=")
             if valued and value != ".":
-                last[key] = value
-        for key, value in last.items():
+                pairs.append((key, value))
+        for key, value in _last_wins(pairs).items():
             column = column_of.get(key, texts)
             column.keys.append(key)
             column.values.append(value)
@@ -103,7 +113,7 @@ def _sample_maps(formats: list[str | None], samples: list[list[tuple[str, str]]
             keys = form.split(":")
             for name, field in record or ():
                 names.keys.append(name)
-                paired = dict(zip(keys, field.split(":"), strict=False))
+                paired = _last_wins(list(zip(keys, field.split(":"), strict=False)))
                 fields.keys.extend(paired)
                 fields.values.extend(paired.values())
                 fields.end_record()
