@@ -66,14 +66,16 @@ class TableSet:
         not given stay.
         """
         version, held = self._last()
-        mark = f"{version + 1}-{uuid.uuid4().hex[:8]}"
+        mark = f"published={version + 1}-{uuid.uuid4().hex[:8]}"
+        # Quarantined lines lie apart from the tables, as in all other output folders.
+        places = {name: f"_quarantine/{name}/{mark}" if name.endswith("_bad_lines") else f"{name}/{mark}" for name in tables}
         for name, df in tables.items():
-            df.write.parquet(f"{self.path}/{name}/{mark}")
+            df.write.parquet(f"{self.path}/{places[name]}")
         folders = held if add else {}
-        rows = [(version + 1, name, [*(folders.get(name, []) if name in add else []), f"{name}/{mark}"]) for name in tables]
+        rows = [(version + 1, name, [*(folders.get(name, []) if name in add else []), places[name]]) for name in tables]
         rows += [(version + 1, name, kept) for name, kept in folders.items() if name not in tables]
         self.spark.createDataFrame(rows, self._LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/_published")
-        return {name: self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}/{mark}") for name, df in tables.items()}
+        return {name: self.spark.read.schema(df.schema).parquet(f"{self.path}/{places[name]}") for name, df in tables.items()}
 
     def tables(self) -> dict[str, DataFrame]:
         """The tables as last published; an empty dictionary if nothing was."""
