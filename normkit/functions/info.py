@@ -10,7 +10,6 @@ record instead of a split followed by per-item lambdas.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,11 +21,6 @@ _NOT_DOT = r"(?!\.(?:;|$))"
 ITEM_PATTERN = r"(?:^|;)([^;=]*)=" + _NOT_DOT + r"([^;]*)"
 
 
-def _keys_pattern(keys: Sequence[str]) -> str:
-    names = "|".join(re.escape(k) for k in sorted(set(keys)))
-    return rf"(?:^|;)((?:{names})={_NOT_DOT}[^;]*)"
-
-
 def info_keys(info: Column) -> Column:
     """Keys of all valued items, in order (repeats kept)."""
     return F.regexp_extract_all(info, F.lit(ITEM_PATTERN), 1)
@@ -43,8 +37,16 @@ def info_items(info: Column) -> Column:
 
 
 def item_texts(info: Column, keys: Sequence[str]) -> Column:
-    """The ``key=value`` texts of the valued items whose key is one of ``keys``, in order."""
-    return F.regexp_extract_all(info, F.lit(_keys_pattern(keys)), 1)
+    """The ``key=value`` texts of the valued items whose key is one of ``keys``, in order.
+
+    Whole items are compared: a regular expression would try every character of INFO for each key.
+    """
+    names = sorted(set(keys))
+
+    def chosen(item: Column) -> Column:
+        return F.substring_index(item, "=", 1).isin(names) & item.contains("=") & ~item.isin([f"{name}=." for name in names])
+
+    return F.filter(F.split(info, ";", -1), chosen)
 
 
 def split_item_texts(texts: Column) -> tuple[Column, Column]:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from normkit import jobs
+from normkit.functions.info import item_texts
 from normkit.functions.valuetype import type_code
 from normkit.plans import variants as vc
 from normkit.sources import vcf
@@ -240,3 +241,9 @@ def test_many_items_with_a_repeated_key_are_typed_in_linear_time(spark):
     typed = vc.type_variants(parsed, {f"K{n}": "int" for n in range(60_000)})
     row = typed.select(F.size("info_int"), F.element_at("info_int", "K0")).first()
     assert tuple(row) == (60_000, 15) and time.monotonic() - began < 20
+
+
+def test_items_of_chosen_keys_are_whole_items(spark):
+    info = "SIFT_pred=D;XSIFT_pred=T;SIFT_pred=.;SIFT_pred;SIFT_pred=a=.;K=SIFT_pred=T;SIFT_pred="
+    texts = spark.createDataFrame([(info,), (None,)], "info string").select(item_texts(F.col("info"), ["SIFT_pred", "LRT_pred"]))
+    assert [row[0] for row in texts.collect()] == [["SIFT_pred=D", "SIFT_pred=a=.", "SIFT_pred="], None]
