@@ -16,6 +16,7 @@ from normkit.functions.info import item_texts
 from normkit.functions.valuetype import type_code
 from normkit.plans import variants as vc
 from normkit.sources import vcf
+from normkit.streaming.variants import read_variant_scores, start_variant_scores
 
 HEADER = "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT\tS1\tS2"
 WEIGHTS = {
@@ -247,3 +248,12 @@ def test_items_of_chosen_keys_are_whole_items(spark):
     info = "SIFT_pred=D;XSIFT_pred=T;SIFT_pred=.;SIFT_pred;SIFT_pred=a=.;K=SIFT_pred=T;SIFT_pred="
     texts = spark.createDataFrame([(info,), (None,)], "info string").select(item_texts(F.col("info"), ["SIFT_pred", "LRT_pred"]))
     assert [row[0] for row in texts.collect()] == [["SIFT_pred=D", "SIFT_pred=a=.", "SIFT_pred="], None]
+
+
+def test_a_landed_file_is_scored_by_several_tasks(spark, tmp_path):
+    lines = _lines(spark, [_rec(n, "SIFT_pred=D") for n in range(400)]).withColumn("loaded_at", F.lit(None).cast("timestamp"))
+    lines.coalesce(1).write.parquet(str(tmp_path / "in"))
+    out = str(tmp_path / "out")
+    start_variant_scores(spark, str(tmp_path / "in"), out, str(tmp_path / "state"), WEIGHTS).awaitTermination(120)
+    assert read_variant_scores(spark, out).count() == 400
+    assert len(list((tmp_path / "out" / "scores").glob("batch_id=0/part-*"))) > 1
