@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from normkit import jobs
 from normkit.functions.info import item_texts
+from normkit.functions.records import key_records
 from normkit.functions.valuetype import type_code
 from normkit.plans import variants as vc
 from normkit.sources import vcf
@@ -250,6 +251,18 @@ def test_items_of_chosen_keys_are_whole_items(spark):
     assert [row[0] for row in texts.collect()] == [["SIFT_pred=D", "SIFT_pred=a=.", "SIFT_pred="], None]
 
 
+def test_records_of_each_key_and_repeated_keys(spark, edge_lines):
+    parsed = vcf.parse_variants(edge_lines)
+    counts = parsed.coalesce(1).select("INFO").mapInArrow(key_records, "key string, records bigint").collect()
+    assert {r["key"]: r["records"] for r in counts} == {
+        "K": 1, "N": 2, "X": 2, "E": 1, "SIFT_pred": 4, "MutationAssessor_pred": 1, "Polyphen2_HDIV_pred": 1,
+    }
+    twice = vcf.parse_variants(_lines(spark, [_rec(10, "A=1;B=2;A=3;C=4", fmt="GT:DP:GT", samples=("0/0:5:0/1", "1/1")), _rec(20, "A=5")]))
+    rows = vc.type_variants(twice, {"A": "int", "B": "int", "C": "int"}).withColumn("keys", F.map_keys("info_int")).orderBy("POS").collect()
+    assert [(r["keys"], r["info_int"]) for r in rows] == [(["C", "A", "B"], {"A": 3, "B": 2, "C": 4}), (["A"], {"A": 5})]
+    assert rows[0]["SAMPLE"] == {"S1": {"GT": "0/1", "DP": "5"}, "S2": {"GT": "1/1"}}
+
+
 def test_a_landed_file_is_scored_by_several_tasks(spark, tmp_path):
     lines = _lines(spark, [_rec(n, "SIFT_pred=D") for n in range(400)]).withColumn("loaded_at", F.lit(None).cast("timestamp"))
     lines.coalesce(1).write.parquet(str(tmp_path / "in"))
