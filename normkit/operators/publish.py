@@ -7,7 +7,7 @@ tables of the last finished publication or all of the one before, never a mixtur
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -59,23 +59,28 @@ class TableSet:
         version = log.agg(F.max("version")).first()[0] or 0
         return version, {row.table_name: row.folders for row in log.filter(F.col("version") == version).collect()}
 
-    def publish(self, tables: Mapping[str, DataFrame], add: Collection[str] = ()) -> dict[str, DataFrame]:
+    def publish(
+        self, tables: Mapping[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]], add: Collection[str] = ()
+    ) -> dict[str, DataFrame]:
         """Replace the set by ``tables``; returns the rows written.
 
         With ``add``, the rows of the tables named there are put to those already held, and tables that are
-        not given stay.
+        not given stay. A table given as a function is made from the rows of the tables before it, as written.
         """
         version, held = self._last()
         mark = f"published={version + 1}-{uuid.uuid4().hex[:8]}"
         # Quarantined lines lie apart from the tables, as in all other output folders.
         places = {name: f"_quarantine/{name}/{mark}" if name.endswith("_bad_lines") else f"{name}/{mark}" for name in tables}
-        for name, df in tables.items():
+        written: dict[str, DataFrame] = {}
+        for name, table in tables.items():
+            df = table(written) if callable(table) else table
             df.write.parquet(f"{self.path}/{places[name]}")
+            written[name] = self.spark.read.schema(df.schema).parquet(f"{self.path}/{places[name]}")
         folders = held if add else {}
         rows = [(version + 1, name, [*(folders.get(name, []) if name in add else []), places[name]]) for name in tables]
         rows += [(version + 1, name, kept) for name, kept in folders.items() if name not in tables]
         self.spark.createDataFrame(rows, self._LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/_published")
-        return {name: self.spark.read.schema(df.schema).parquet(f"{self.path}/{places[name]}") for name, df in tables.items()}
+        return written
 
     def tables(self) -> dict[str, DataFrame]:
         """The tables as last published; an empty dictionary if nothing was."""

@@ -16,7 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from normkit.functions.info import info_keys
+from normkit.functions.records import key_records
 from normkit.functions.valuetype import TYPE_NAMES, type_name
 from normkit.operators.publish import TableSet
 from normkit.plans.cohort import carriers
@@ -46,17 +46,19 @@ def add_lines(store: TableSet, lines: DataFrame, codes: Mapping[str, Mapping[str
         bad = bad.join(held["vcf_bad_lines"].select(LINE), LINE, "left_anti")
     placed = parsed.withColumn("site_pos", F.col("POS").try_cast("bigint"))
     ordered = placed.repartitionByRange("CHROM", "site_pos").sortWithinPartitions("CHROM", "site_pos")
-    types = infer_info_types(parsed)
-    if held:
-        types = _widest(types.unionByName(held["info_types"]))
+
+    def types(written: dict[str, DataFrame]) -> DataFrame:
+        new = infer_info_types(written["records"])
+        return _widest(new.unionByName(held["info_types"])) if held else new
+
     written = store.publish({"records": ordered, "vcf_bad_lines": bad, "info_types": types}, add=("records", "vcf_bad_lines"))
     after = written["info_types"].withColumnRenamed("data_type", "type_after")
     if not held:
         return after.select("key", F.lit(None).cast("string").alias("type_before"), "type_after", F.lit(0).cast("bigint").alias("retyped_records"))
     known = after.join(held["info_types"].withColumnRenamed("data_type", "type_before"), "key", "left")
     widened = known.filter("type_before <> type_after").select("key")
-    keys = held["records"].select(F.explode(F.array_distinct(info_keys(F.col("INFO")))).alias("key"))
-    retyped = keys.join(widened, "key").groupBy("key").agg(F.count("*").alias("retyped_records"))
+    keys = held["records"].select("INFO").mapInArrow(key_records, "key string, records bigint")
+    retyped = keys.join(widened, "key").groupBy("key").agg(F.sum("records").alias("retyped_records"))
     return known.join(retyped, "key", "left").select("key", "type_before", "type_after", F.coalesce("retyped_records", F.lit(0)).alias("retyped_records"))
 
 

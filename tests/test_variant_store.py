@@ -62,3 +62,9 @@ def test_lookups_skip_other_sites_and_equal_those_from_lines(spark, folders):
     matches = jobs.find_variants(spark, data_dir).groupBy("probe_id").count().collect()
     listed = {row.probe_id: row.records for row in jobs.report_site_list(spark, data_dir, store).collect()}
     assert {probe: n for probe, n in listed.items() if n} == {row["probe_id"]: row["count"] for row in matches}
+
+
+def test_a_table_is_made_from_those_written_before_it(spark, tmp_path):
+    store = TableSet(spark, str(tmp_path))
+    written = store.publish({"rows": spark.range(3), "counts": lambda made: made["rows"].groupBy().count()})
+    assert written["counts"].first()[0] == store.tables()["counts"].first()[0] == 3
