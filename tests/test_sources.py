@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from normkit.plans import gradebook as gb
+from normkit.sources.tables import spread
 from normkit.sources.text_files import read_gradebook_csv, read_text_lines
 
 
@@ -49,3 +50,19 @@ def test_json_array_file(spark, tmp_path):
     path.write_text('[{"CHROM": "1", "POS": 10, "INFO": {"AC": 2}}, {"CHROM": "22", "POS": 5, "INFO": {}}]')
     rows = read_json_array(spark, str(path), "CHROM string, POS bigint, INFO map<string,bigint>").collect()
     assert [(r["CHROM"], r["POS"], r["INFO"]) for r in rows] == [("1", 10, {"AC": 2}), ("22", 5, {})]
+
+
+def test_rows_of_one_large_row_group_are_spread(spark, tmp_path):
+    rows = spark.range(40_000).select(F.lit("f").alias("file_id"), F.col("id").alias("line_no"), F.sha2(F.col("id").cast("string"), 512).alias("line"))
+    rows.coalesce(1).write.parquet(str(tmp_path / "lines"))
+    cores, size = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(5_000_000 // (2 * cores)))
+    try:
+        table = spark.read.parquet(str(tmp_path / "lines"))
+        assert table.rdd.getNumPartitions() >= cores
+        found = spread(table, "file_id", "line_no")
+        sizes = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 40_000 and max(sizes) * cores <= 2 * 40_000
+        assert found.exceptAll(table).isEmpty() and found.schema == table.schema
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
