@@ -74,6 +74,10 @@ def _without(texts: pa.Array, dropped: pa.Array) -> pa.Array:
     return pa.array(kept, pa.string())
 
 
+# Otherwise a filter on the new text would cut every text a second time, in a second Python worker.
+_without = _without.asNondeterministic()
+
+
 def dedup_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 10, batches: int = 4
 ) -> DataFrame:

@@ -20,6 +20,7 @@ import itertools
 import random
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ from normkit.llm.stored import stored
 #: Documents that one task settles at once.
 BLOCK_ROWS = 5000
 MAX_REPEATS = 3
+_TARGETS = pa.schema({"source": pa.string(), "source_size": pa.int64(), "target": pa.float64(), "n_docs": pa.int64()})
 
 
 def word_count(text: Column) -> Column:
@@ -53,10 +55,9 @@ def source_targets(docs: DataFrame, weights: tuple[float, ...], source_col: str
     rows = docs.groupBy(F.col(source_col).alias("source")).agg(F.sum("size"), F.count("*")).collect()
     rows.sort(key=lambda row: (row[0] is None, (row[0] or "").encode()))
     targets = share_out([row[1] for row in rows], [weights[n % len(weights)] for n in range(len(rows))])
-    return docs.sparkSession.createDataFrame(
-        [(row[0], row[1], target, row[2]) for row, target in zip(rows, targets, strict=True)],
-        "source string, source_size bigint, target double, n_docs bigint",
-    )
+    found = {"source": [row[0] for row in rows], "source_size": [row[1] for row in rows], "target": targets, "n_docs": [row[2] for row in rows]}
+    # Spark reads an Arrow table by itself; a list of rows would start more Python workers on every executor.
+    return docs.sparkSession.createDataFrame(pa.table(found, schema=_TARGETS))
 
 
 def fly(chances: list[float], sizes: list[int], rng: random.Random) -> list[float]:

@@ -62,3 +62,9 @@ def test_own_columns_pass_unchanged_and_empty_tables_stay_empty(spark):
         for _, stage in corpus_pipeline.STAGES[:-1]:
             given = stage(spark, given, "")
         assert sorted(map(tuple, given.collect())) == sorted(wanted)
+
+
+def test_line_removal_runs_once_for_each_text(spark, capsys):
+    docs = spark.createDataFrame([(n, prose(n), "en", "a", 0) for n in range(4)], SCHEMA)
+    corpus_pipeline.drop_repeated_lines(spark, docs, "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
